@@ -2,30 +2,43 @@
 
 Each ``amrlake/sql/<query>.sql`` file states a query's result independently of
 the DataFrame code, over views named like the source tables (``amr_raw``,
-``genome_metadata``, ``pathogens``, ``drug_panels``, ``regions``).  Files may use
-the shared relations ``records`` (normalized laboratory records), ``latest_raw``
-(each raw id's latest version) and ``latest_meta`` (each isolate's latest
-metadata), defined in ``_records.sql``, ``_latest_raw.sql`` and
-``_latest_meta.sql``; :func:`statements` inlines them as common table
-expressions, so every statement is self-contained.  Tests compare each query
-with its statement.
+``genome_metadata``, ``api_pages``, ``pathogens``, ``drug_panels``, ``regions``).
+Files may use these shared relations, defined in the files starting with ``_``:
+
+* ``latest_raw``: each raw id's latest version;
+* ``records`` / ``latest_records``: laboratory rows (of ``amr_raw`` or of
+  ``latest_raw``) normalized into the record table's columns;
+* ``latest_meta``: each isolate's latest metadata fetch;
+* ``enriched``: records left-joined to ``latest_meta``.
+
+:func:`statement` inlines them as common table expressions, so every
+statement is self-contained.  Tests compare each query with its statement.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = ("latest_raw", "records", "latest_meta")
-
 
 def _read(name: str) -> str:
     return resources.files("amrlake.sql").joinpath(name).read_text(encoding="utf-8").strip().rstrip(";")
 
 
+def _shared() -> list[tuple[str, str]]:
+    records = _read("_records_from.sql")
+    return [
+        ("latest_raw", _read("_latest_raw.sql")),
+        ("records", records.replace("FROM SOURCE AS r", "FROM amr_raw AS r")),
+        ("latest_records", records.replace("FROM SOURCE AS r", "FROM latest_raw AS r")),
+        ("latest_meta", _read("_latest_meta.sql")),
+        ("enriched", _read("_enriched.sql")),
+    ]
+
+
 def statement(name: str) -> str:
     """The self-contained DuckDB statement for one query."""
     body = _read(f"{name}.sql")
-    ctes = ",\n".join(f"{shared} AS (\n{_read(f'_{shared}.sql')}\n)" for shared in _SHARED)
+    ctes = ",\n".join(f"{shared} AS (\n{sql}\n)" for shared, sql in _shared())
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
 
 
