@@ -9,7 +9,8 @@ Files may use these shared relations, defined in the files starting with ``_``:
 * ``records`` / ``latest_records``: laboratory rows (of ``amr_raw`` or of
   ``latest_raw``) normalized into the record table's columns;
 * ``latest_meta``: each isolate's latest metadata fetch;
-* ``enriched``: records left-joined to ``latest_meta``.
+* ``enriched``: records left-joined to ``latest_meta``;
+* ``labelled_raw``: every raw row with its organism label and UTC fetch day.
 
 :func:`statement` inlines them as common table expressions, so every
 statement is self-contained.  Tests compare each query with its statement.
@@ -32,6 +33,7 @@ def _shared() -> list[tuple[str, str]]:
         ("latest_records", records.replace("FROM SOURCE AS r", "FROM latest_raw AS r")),
         ("latest_meta", _read("_latest_meta.sql")),
         ("enriched", _read("_enriched.sql")),
+        ("labelled_raw", _read("_labelled_raw.sql")),
     ]
 
 

@@ -7,10 +7,17 @@ a stop and restart resumes after the last committed micro-batch:
 * :func:`stream_load_records` appends normalized laboratory rows through the
   exactly-once file sink.
 * :func:`stream_organism_counts`, :func:`stream_snapshot_day_counts` and
-  :func:`stream_dedup_records` keep keyed state with ``applyInPandasWithState``
-  (keys are spread over tasks; each key's state is a few fields) and write
-  each micro-batch's output under ``batch_id=<n>``.  A retried batch rewrites
-  the same folder with the same rows, so replays never double count.
+  :func:`stream_dedup_records` keep keyed state in Spark's own streaming
+  aggregations (state store partitions spread over the cluster, partial
+  aggregation inside each micro-batch, no Python per key) and write each
+  micro-batch's updated keys under ``<log>/batch_id=<n>``.  A retried batch
+  rewrites the same folder with the same rows, so replays never double count.
+
+A key seen for the first time is recognized without extra state: every input
+row is stamped with its micro-batch's timestamp before aggregating, and a
+key's smallest stamp equals the current batch's timestamp only in the batch
+that first saw it (the timestamp of a replayed batch is restored from the
+offset log).
 
 Nothing is dropped for lateness: there is no watermark, and rows whose insert
 dates are years old are loaded like any other.
@@ -18,13 +25,9 @@ dates are years old are loaded like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from amrlake import schemas
 from amrlake.functions import lenient_double, lenient_long
@@ -66,40 +69,46 @@ def stream_load_records(
     return spark.read.schema(schemas.RECORDS).parquet(table_path)
 
 
-def _batch_writer(out_root: str):
+def _log_writer(path: str, prepare=None):
+    """foreachBatch sink: the batch's rows under ``<path>/batch_id=<n>``, replaced on a retry."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root}/log/batch_id={batch_id}")
+        rows = prepare(batch) if prepare is not None else batch
+        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
-def _log(spark: SparkSession, out_root: str, schema: T.StructType) -> DataFrame:
-    path = f"{out_root}/log"
+def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
     return spark.read.parquet(path)
 
 
-# Running counts per organism ------------------------------------------------
+def _latest_per_key(log: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Each key's row from the latest batch that updated it."""
+    row = F.struct(*[F.col(c) for c in cols])
+    return log.groupBy(*keys).agg(F.max_by(row, "batch_id").alias("_v")).select(
+        *keys, *[F.col(f"_v.{c}").alias(c) for c in cols]
+    )
 
-ISOLATE_DELTA = T.StructType(
-    [
-        T.StructField("organism", T.StringType()),
-        T.StructField("records", T.LongType()),
-        T.StructField("new_isolates", T.LongType()),
-    ]
-)
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+
+def _stamped(df: DataFrame) -> DataFrame:
+    return df.withColumn("_seen_at", F.current_timestamp())
 
 
-def _count_isolate(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    organism, genome_id = key
-    rows = sum(len(frame) for frame in frames)
-    new = 0
-    if genome_id is not None and not state.exists:
-        state.update((True,))
-        new = 1
-    yield pd.DataFrame({"organism": [organism], "records": [rows], "new_isolates": [new]})
+def _first_seen_now() -> F.Column:
+    return F.col("_first_seen") == F.current_timestamp()
+
+
+# Running counts per organism ------------------------------------------------
+
+ORGANISM_RECORDS = T.StructType(
+    [T.StructField("organism", T.StringType()), T.StructField("records", T.LongType())]
+)
+NEW_ISOLATES = T.StructType(
+    [T.StructField("organism", T.StringType()), T.StructField("new_isolates", T.LongType())]
+)
 
 
 def stream_organism_counts(
@@ -112,68 +121,72 @@ def stream_organism_counts(
 ) -> DataFrame:
     """Running laboratory records and distinct isolates per organism.
 
-    State is one flag per (organism, isolate) seen so far; a micro-batch emits
-    one delta row per key it touched, however many rows the key had.
+    Two streaming aggregations over the same landing folder, each with its own
+    checkpoint: records per organism (state: one count per organism) and the
+    (organism, isolate) keys seen so far, whose first sightings are written
+    per batch as new-isolate counts.
     """
     lab = normalize_records(raw_stream(spark, source, max_files_per_trigger), pathogens)
-    deltas = lab.select("organism", "genome_id").groupBy("organism", "genome_id").applyInPandasWithState(
-        _count_isolate, ISOLATE_DELTA, SEEN_STATE, "update", GroupStateTimeout.NoTimeout
+    records = lab.groupBy("organism").agg(F.count(F.lit(1)).alias("records"))
+    _run_available(
+        records.writeStream.outputMode("update").foreachBatch(_log_writer(f"{out_root}/records")),
+        f"{checkpoint}/records",
+    )
+    isolates = (
+        _stamped(lab.filter(F.col("genome_id").isNotNull()))
+        .groupBy("organism", "genome_id")
+        .agg(F.min("_seen_at").alias("_first_seen"))
+        .withColumn("_new", _first_seen_now())
+    )
+
+    def new_per_organism(batch: DataFrame) -> DataFrame:
+        return batch.filter("_new").groupBy("organism").agg(F.count(F.lit(1)).alias("new_isolates"))
+
+    _run_available(
+        isolates.writeStream.outputMode("update").foreachBatch(
+            _log_writer(f"{out_root}/isolates", new_per_organism)
+        ),
+        f"{checkpoint}/isolates",
     )
-    _run_available(deltas.writeStream.outputMode("update").foreachBatch(_batch_writer(out_root)), checkpoint)
     return organism_counts_result(spark, out_root)
 
 
 def organism_counts_result(spark: SparkSession, out_root: str) -> DataFrame:
-    """The running totals after the last committed batch."""
-    return (
-        _log(spark, out_root, ISOLATE_DELTA)
+    """The running totals after the last committed batches."""
+    records = _latest_per_key(_read_log(spark, f"{out_root}/records", ORGANISM_RECORDS), ["organism"], ["records"])
+    isolates = (
+        _read_log(spark, f"{out_root}/isolates", NEW_ISOLATES)
         .groupBy("organism")
-        .agg(
-            F.sum("records").cast("long").alias("records"),
-            F.sum("new_isolates").cast("long").alias("isolates"),
-        )
+        .agg(F.sum("new_isolates").cast("long").alias("isolates"))
+    )
+    return records.join(isolates, "organism", "left").select(
+        "organism", "records", F.coalesce(F.col("isolates"), F.lit(0)).cast("long").alias("isolates")
     )
 
 
 # Records and new ids per fetch day ---------------------------------------------
 
-DAY_DELTA = T.StructType(
+DAY_RECORDS = T.StructType(
     [
         T.StructField("fetch_day", T.DateType()),
         T.StructField("organism", T.StringType()),
         T.StructField("records", T.LongType()),
-        T.StructField("new_ids", T.LongType()),
     ]
 )
-FIRST_DAY_STATE = T.StructType(
+ID_FIRST_DAY = T.StructType(
     [
+        T.StructField("id", T.StringType()),
         T.StructField("first_day", T.DateType()),
-        T.StructField("counted", T.StringType()),
+        T.StructField(
+            "lab_pairs",
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("fetch_day", T.DateType()), T.StructField("organism", T.StringType())]
+                )
+            ),
+        ),
     ]
 )
-_SEP = "\n"
-
-
-def _count_day(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        first_day, counted = state.get
-        counted = set(filter(None, (counted or "").split(_SEP)))
-    else:
-        first_day, counted = None, set()
-    batch_first = rows["fetch_day"].min()
-    if first_day is None or batch_first < first_day:
-        first_day = batch_first
-    out = []
-    lab = rows[rows["is_lab"]]
-    for (day, organism), group in lab.groupby(["fetch_day", "organism"], sort=True):
-        new = 0
-        if day == first_day and organism not in counted:
-            counted.add(organism)
-            new = 1
-        out.append((day, organism, len(group), new))
-    state.update((first_day, _SEP.join(sorted(counted))))
-    yield pd.DataFrame(out, columns=DAY_DELTA.fieldNames())
 
 
 def stream_snapshot_day_counts(
@@ -186,72 +199,61 @@ def stream_snapshot_day_counts(
 ) -> DataFrame:
     """Laboratory records per fetch day and organism, with the ids first delivered that day.
 
-    State per record id: the first day it was delivered (any evidence) and the
-    organisms it was already counted as new for on that day.
+    Records come from a streaming count per (day, organism).  New ids come
+    from a streaming aggregation per record id holding its first delivery day
+    (any evidence) and the (day, organism) pairs of its laboratory rows, a
+    handful per id; the batches log each updated id's current state.
     """
     raw = raw_stream(spark, source, max_files_per_trigger)
     labelled = label_organisms(raw.withColumn("_taxon", lenient_long("taxon_id")), pathogens, key="_taxon")
-    rows = labelled.select(
-        "id",
-        F.to_date("fetched_at").alias("fetch_day"),
-        "organism",
-        is_lab().alias("is_lab"),
+    rows = labelled.select("id", F.to_date("fetched_at").alias("fetch_day"), "organism", is_lab().alias("is_lab"))
+    per_day = rows.filter("is_lab").groupBy("fetch_day", "organism").agg(F.count(F.lit(1)).alias("records"))
+    _run_available(
+        per_day.writeStream.outputMode("update").foreachBatch(_log_writer(f"{out_root}/records")),
+        f"{checkpoint}/records",
     )
-    deltas = rows.groupBy("id").applyInPandasWithState(
-        _count_day, DAY_DELTA, FIRST_DAY_STATE, "update", GroupStateTimeout.NoTimeout
+    per_id = rows.groupBy("id").agg(
+        F.min("fetch_day").alias("first_day"),
+        F.collect_set(F.when(F.col("is_lab"), F.struct("fetch_day", "organism"))).alias("lab_pairs"),
+    )
+    _run_available(
+        per_id.writeStream.outputMode("update").foreachBatch(_log_writer(f"{out_root}/ids")),
+        f"{checkpoint}/ids",
     )
-    _run_available(deltas.writeStream.outputMode("update").foreachBatch(_batch_writer(out_root)), checkpoint)
     return snapshot_day_counts_result(spark, out_root)
 
 
 def snapshot_day_counts_result(spark: SparkSession, out_root: str) -> DataFrame:
-    return (
-        _log(spark, out_root, DAY_DELTA)
-        .groupBy("fetch_day", "organism")
-        .agg(F.sum("records").cast("long").alias("records"), F.sum("new_ids").cast("long").alias("new_ids"))
+    records = _latest_per_key(
+        _read_log(spark, f"{out_root}/records", DAY_RECORDS), ["fetch_day", "organism"], ["records"]
+    )
+    ids = _latest_per_key(_read_log(spark, f"{out_root}/ids", ID_FIRST_DAY), ["id"], ["first_day", "lab_pairs"])
+    new_ids = (
+        ids.select("id", "first_day", F.explode("lab_pairs").alias("p"))
+        .filter(F.col("p.fetch_day") == F.col("first_day"))
+        .groupBy(F.col("p.fetch_day").alias("fetch_day"), F.col("p.organism").alias("organism"))
+        .agg(F.count(F.lit(1)).alias("new_ids"))
+    )
+    return records.join(new_ids, ["fetch_day", "organism"], "left").select(
+        "fetch_day", "organism", "records", F.coalesce(F.col("new_ids"), F.lit(0)).cast("long").alias("new_ids")
     )
 
 
 # First delivery of each record -------------------------------------------------
 
-DEDUP_OUT = T.StructType(
+FIRST_DELIVERY = T.StructType(
     [
-        T.StructField("kind", T.StringType()),
         T.StructField("record_id", T.StringType()),
         T.StructField("first_snapshot_file", T.StringType()),
         T.StructField("first_fetched_at", T.TimestampType()),
         T.StructField("measurement_value", T.DoubleType()),
-        T.StructField("deliveries", T.LongType()),
     ]
 )
-DEDUP_STATE = T.StructType(
-    [
-        T.StructField("emitted", T.BooleanType()),
-        T.StructField("deliveries", T.LongType()),
-    ]
+DELIVERIES = T.StructType(
+    [T.StructField("record_id", T.StringType()), T.StructField("deliveries", T.LongType())]
 )
 
 
-def _first_delivery(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (record_id,) = key
-    rows = pd.concat(list(frames), ignore_index=True)
-    out = []
-    if state.exists:
-        emitted, deliveries = state.get
-    else:
-        first = rows.sort_values("fetched_at", kind="stable").iloc[0]
-        emitted, deliveries = True, 0
-        if bool(first["is_lab"]):
-            value = first["value"]
-            out.append(
-                ("first", record_id, first["snapshot_file"], first["fetched_at"], None if pd.isna(value) else float(value), None)
-            )
-    deliveries += len(rows)
-    out.append(("count", record_id, None, None, None, deliveries))
-    state.update((emitted, deliveries))
-    yield pd.DataFrame(out, columns=DEDUP_OUT.fieldNames())
-
-
 def stream_dedup_records(
     spark: SparkSession,
     source: str,
@@ -261,35 +263,49 @@ def stream_dedup_records(
 ) -> DataFrame:
     """Each record once, at its first delivery, when that delivery is a laboratory row.
 
-    The first-delivery row of an id is written in the batch that first sees it
-    and never again (the id's state remembers it across restarts); later
-    deliveries only update the id's delivery count.
+    A streaming aggregation per id keeps the earliest delivery (``min_by`` on
+    the fetch time) and the delivery count.  The batch that first sees an id
+    writes its first-delivery row, once; every batch writes the updated
+    delivery counts of the ids it touched.
     """
     raw = raw_stream(spark, source, max_files_per_trigger)
-    rows = raw.select(
-        "id",
-        "snapshot_file",
-        "fetched_at",
-        is_lab().alias("is_lab"),
-        lenient_double("measurement_value").alias("value"),
+    rows = _stamped(
+        raw.select(
+            "id",
+            "snapshot_file",
+            "fetched_at",
+            is_lab().alias("is_lab"),
+            lenient_double("measurement_value").alias("value"),
+        )
     )
-    out = rows.groupBy("id").applyInPandasWithState(
-        _first_delivery, DEDUP_OUT, DEDUP_STATE, "update", GroupStateTimeout.NoTimeout
+    per_id = (
+        rows.groupBy("id")
+        .agg(
+            F.min_by(F.struct("fetched_at", "snapshot_file", "is_lab", "value"), "fetched_at").alias("first"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("_seen_at").alias("_first_seen"),
+        )
+        .withColumn("_new", _first_seen_now())
     )
-    _run_available(out.writeStream.outputMode("update").foreachBatch(_batch_writer(out_root)), checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.filter(F.col("_new") & F.col("first.is_lab")).select(
+            F.col("id").alias("record_id"),
+            F.col("first.snapshot_file").alias("first_snapshot_file"),
+            F.col("first.fetched_at").alias("first_fetched_at"),
+            F.col("first.value").alias("measurement_value"),
+        ).write.mode("overwrite").parquet(f"{out_root}/firsts/batch_id={batch_id}")
+        batch.select(F.col("id").alias("record_id"), "deliveries").write.mode("overwrite").parquet(
+            f"{out_root}/deliveries/batch_id={batch_id}"
+        )
+
+    _run_available(per_id.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return dedup_result(spark, out_root)
 
 
 def dedup_result(spark: SparkSession, out_root: str) -> DataFrame:
-    log = _log(spark, out_root, DEDUP_OUT)
-    firsts = log.filter(F.col("kind") == "first").select(
-        "record_id", "first_snapshot_file", "first_fetched_at", "measurement_value"
-    )
-    counts = (
-        log.filter(F.col("kind") == "count")
-        .groupBy("record_id")
-        .agg(F.max("deliveries").cast("long").alias("deliveries"))
-    )
+    firsts = _read_log(spark, f"{out_root}/firsts", FIRST_DELIVERY).drop("batch_id")
+    counts = _latest_per_key(_read_log(spark, f"{out_root}/deliveries", DELIVERIES), ["record_id"], ["deliveries"])
     return firsts.join(counts, "record_id", "left").select(
         "record_id", "first_snapshot_file", "first_fetched_at", "deliveries", "measurement_value"
     )
