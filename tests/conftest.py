@@ -15,8 +15,9 @@ import pytest
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
-# Python workers import the package too.
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
+TESTS = os.path.dirname(os.path.abspath(__file__))
+# Python workers import the package, and the test helpers they run, too.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, TESTS, os.environ.get("PYTHONPATH", "")] if p)
 
 
 def data_root() -> str:
