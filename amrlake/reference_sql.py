@@ -10,7 +10,8 @@ Files may use these shared relations, defined in the files starting with ``_``:
   ``latest_raw``) normalized into the record table's columns;
 * ``latest_meta``: each isolate's latest metadata fetch;
 * ``enriched``: records left-joined to ``latest_meta``;
-* ``labelled_raw``: every raw row with its organism label and UTC fetch day.
+* ``labelled_raw``: every raw row with its organism label and UTC fetch day;
+* ``walk``: every page each crawl's cursor walk visits (a recursive query).
 
 :func:`statement` inlines them as common table expressions, so every
 statement is self-contained.  Tests compare each query with its statement.
@@ -34,9 +35,11 @@ def _shared() -> list[tuple[str, str]]:
         ("latest_meta", _read("_latest_meta.sql")),
         ("enriched", _read("_enriched.sql")),
         ("labelled_raw", _read("_labelled_raw.sql")),
+        ("walk", _read("_walk.sql")),
     ]
 
 
+
 def statement(name: str) -> str:
     """The self-contained DuckDB statement for one query."""
     body = _read(f"{name}.sql")
