@@ -22,7 +22,8 @@ from amrlake.plans.records import latest_versions, normalize_records
 from amrlake.sources.export import read_tsv, write_tsv
 from amrlake.sources.keyed_fetch import fetch_by_keys
 from amrlake.sources.pages import crawl_summary, walk_pages
-from amrlake.sources.snapshots import read_snapshots, snapshot_rows, write_snapshots
+from amrlake.sources.paged_api import download
+from amrlake.sources.snapshots import read_snapshots, snapshot_name, snapshot_rows, write_snapshots
 from amrlake.sources.storage import VersionedTable, has_data_files
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,24 @@ def run_ingest(
     return IngestResult(crawls=crawls, per_pathogen=per_pathogen, failed=failed)
 
 
+def run_download(
+    spark: SparkSession, pathogens: DataFrame, snapshot_root: str, taxa: list[int], **options
+) -> DataFrame:
+    """Download every record of the given taxa from the paged service into dated snapshots.
+
+    One Spark task per taxon follows its cursor chain; records are stored as
+    sent, one snapshot per pathogen and fetch day.  Returns the per-pathogen
+    download check (zeros included, plus ``Total``) over the stored snapshots.
+    """
+    records = download(spark, taxa, **options)
+    names = pathogens.select(F.col("taxon_id").alias("requested_taxon"), "short_name")
+    rows = records.join(names, "requested_taxon", "inner").select(
+        snapshot_name(F.col("short_name"), F.col("fetched_at")).alias("snapshot_file"), "fetched_at", "record"
+    )
+    write_snapshots(rows, snapshot_root)
+    return quality.ingest_summary(read_snapshots(spark, snapshot_root), pathogens)
+
+
 @dataclass
 class LoadResult:
     records: DataFrame

@@ -104,6 +104,40 @@ def page_headers(pages: DataFrame) -> DataFrame:
     )
 
 
+def stop_reason(
+    cursor: str,
+    status: int,
+    n_records: int,
+    next_cursor: str | None,
+    previous: str | None,
+    taken: set[str],
+    known=None,
+) -> str | None:
+    """Why a walk stops at this page, or None to go on with ``next_cursor``.
+
+    The rules, in order: a status other than 200 (``failed``), no records
+    (``empty``), no next cursor (``no_header``), the page's own cursor
+    (``same_cursor``), the previous cursor (``previous_cursor``), a page already
+    taken (``revisit``), and, when ``known`` is given, a cursor with no page
+    (``unknown_cursor``).  ``taken`` includes the current page.
+    """
+    if status != 200:
+        return "failed"
+    if n_records <= 0:
+        return "empty"
+    if next_cursor is None or (isinstance(next_cursor, float) and pd.isna(next_cursor)):
+        return "no_header"
+    if next_cursor == cursor:
+        return "same_cursor"
+    if next_cursor == previous:
+        return "previous_cursor"
+    if next_cursor in taken:
+        return "revisit"
+    if known is not None and next_cursor not in known:
+        return "unknown_cursor"
+    return None
+
+
 def walk_chain(headers: pd.DataFrame) -> pd.DataFrame:
     """Follow one crawl's cursor chain from ``*``; one output row per visited page.
 
@@ -128,30 +162,14 @@ def walk_chain(headers: pd.DataFrame) -> pd.DataFrame:
         if page is None:
             reason = "unknown_cursor"
             break
-        status_ok = page.status == 200
-        has_records = status_ok and page.n_records > 0
+        has_records = page.status == 200 and page.n_records > 0
         rows.append([crawl_id, taxon, cursor, step, True, bool(has_records), int(page.n_records), recorded, None])
-        if not status_ok:
-            reason = "failed"
-            break
-        if not has_records:
-            reason = "empty"
-            break
-        taken.add(cursor)
-        nxt = page.next_cursor
-        if nxt is None or (isinstance(nxt, float) and pd.isna(nxt)):
-            reason = "no_header"
-        elif nxt == cursor:
-            reason = "same_cursor"
-        elif nxt == previous:
-            reason = "previous_cursor"
-        elif nxt in taken:
-            reason = "revisit"
-        elif nxt not in by_cursor:
-            reason = "unknown_cursor"
+        if has_records:
+            taken.add(cursor)
+        reason = stop_reason(cursor, page.status, page.n_records, page.next_cursor, previous, taken, by_cursor)
         if reason is not None:
             break
-        previous, cursor = cursor, nxt
+        previous, cursor = cursor, page.next_cursor
         step += 1
     if rows:
         rows[-1][-1] = reason
