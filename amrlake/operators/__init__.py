@@ -8,6 +8,7 @@ from amrlake.operators.core import (
     filter_panel,
     latest_by,
     min_support,
+    ordered_concat,
     pivot_matrix,
     require_present,
     top_k,
@@ -23,6 +24,7 @@ __all__ = [
     "filter_panel",
     "latest_by",
     "min_support",
+    "ordered_concat",
     "pivot_matrix",
     "require_present",
     "top_k",

@@ -106,6 +106,15 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def ordered_concat(items: Column, render, sep: str) -> Column:
+    """Join a group's collected structs into one text, in the structs' natural order.
+
+    ``items`` is an array of structs from ``collect_list`` over a bounded group
+    (sort keys first in each struct); ``render`` maps one struct to its text.
+    """
+    return F.array_join(F.transform(F.array_sort(items), render), sep)
+
+
 def pivot_matrix(df: DataFrame, index: str, columns: str, value: str) -> DataFrame:
     """Long to wide over the observed column keys, in ascending order; absent cells are NULL.
 

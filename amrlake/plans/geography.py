@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amrlake.functions import date_year
+from amrlake.plans.quality import country_forms
 
 
 def country_year_counts(enriched: DataFrame) -> DataFrame:
@@ -54,3 +55,30 @@ def antibiotic_coverage_by_country(enriched: DataFrame) -> DataFrame:
             F.count_distinct("genome_id").alias("isolates"),
         )
     )
+
+
+def country_canonical_counts(enriched: DataFrame) -> DataFrame:
+    """Records and isolates per country after merging spellings that differ by case, spaces or accents.
+
+    Rows are reduced to (spelling, isolate) pairs first; the Python form
+    function then runs once per distinct spelling (a few hundred texts), and
+    its small result is joined back.  Different names for one country stay
+    apart.
+    """
+    pairs = (
+        enriched.filter(F.col("isolation_country").isNotNull())
+        .groupBy("isolation_country", "genome_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    forms = pairs.select("isolation_country").distinct().withColumn(
+        "form", F.pandas_udf(country_forms, "string")("isolation_country")
+    )
+    return (
+        pairs.join(forms, "isolation_country")
+        .groupBy("form")
+        .agg(
+            F.count_distinct("isolation_country").alias("spellings"),
+            F.sum("n").cast("long").alias("records"),
+            F.count_distinct("genome_id").alias("isolates"),
+        )
+    )

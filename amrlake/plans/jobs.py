@@ -174,6 +174,19 @@ def define_enriched_view(records: DataFrame, dimension: DataFrame, name: str = E
     )
 
 
+def run_enrich(
+    spark: SparkSession,
+    records: DataFrame,
+    table_root: str,
+    fetched: DataFrame | None = None,
+    transport=None,
+    name: str = ENRICHED_VIEW,
+) -> tuple[MetadataResult, EnrichResult]:
+    """Rebuild the metadata dimension, then define the enriched view over it; both with their checks."""
+    metadata = build_metadata(spark, records, table_root, fetched=fetched, transport=transport)
+    return metadata, define_enriched_view(records, metadata.dimension, name)
+
+
 def ensure_enriched_view(
     spark: SparkSession, records: DataFrame, metadata_root: str, name: str = ENRICHED_VIEW
 ) -> DataFrame:

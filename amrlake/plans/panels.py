@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amrlake.functions import format_count, percent_of, round_half_away
-from amrlake.operators import DEFAULT_SELECTION, Selection, filter_panel, min_support, pivot_matrix, top_k
+from amrlake.operators import (
+    DEFAULT_SELECTION,
+    Selection,
+    filter_panel,
+    min_support,
+    ordered_concat,
+    pivot_matrix,
+    top_k,
+)
 
 
 def organism_options(records: DataFrame) -> DataFrame:
@@ -128,13 +136,7 @@ def country_totals(counts: DataFrame) -> DataFrame:
             F.col("records").alias("records"),
         )
     )
-    lines = F.array_join(
-        F.transform(
-            F.array_sort(items),
-            lambda x: F.concat(F.lit("<br>  "), format_count(x["organism"], x["records"])),
-        ),
-        "",
-    )
+    lines = ordered_concat(items, lambda x: F.concat(F.lit("<br>  "), format_count(x["organism"], x["records"])), "")
     return counts.groupBy("isolation_country").agg(
         F.sum("records").cast("long").alias("total_records"),
         F.concat(F.lit("<b>"), F.col("isolation_country"), F.lit("</b>"), lines).alias("hover"),

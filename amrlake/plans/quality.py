@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from amrlake import schemas
 from amrlake.functions import (
     is_number_text,
+    lenient_double,
     lenient_long,
     percent_of,
     snapshot_date,
@@ -25,7 +26,7 @@ from amrlake.functions import (
 )
 from amrlake.operators import top_k
 from amrlake.plans.enrichment import record_keys
-from amrlake.plans.records import LAB_EVIDENCE, is_lab
+from amrlake.plans.records import LAB_EVIDENCE, is_lab, label_organisms
 
 
 def ingest_summary(raw: DataFrame, pathogens: DataFrame) -> DataFrame:
@@ -316,3 +317,55 @@ def country_name_variants(metadata: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("long").alias("rows"))
         .filter(F.col("spellings") >= 2)
     )
+
+
+def snapshot_value_corrections(raw: DataFrame, pathogens: DataFrame) -> DataFrame:
+    """How far re-delivered laboratory MICs move between their first and latest snapshot.
+
+    Per record id, the first and the latest version are chosen by snapshot day,
+    then fetch time (one shuffle on ``id``).  Ids whose latest version is a
+    laboratory row with a value, delivered in two or more snapshot files, are
+    grouped by the latest version's organism and antibiotic: ``redelivered``
+    ids, ``changed`` ids (first and latest value differ, or the first had no
+    value), and the mean and largest absolute change in doubling dilutions
+    (``|log2(latest / first)|``) over ids with positive values in both.
+    """
+    version = F.struct(snapshot_date("snapshot_file").alias("day"), F.col("fetched_at").alias("at"))
+    row = F.struct(
+        lenient_double("measurement_value").alias("value"),
+        "evidence",
+        "antibiotic",
+        lenient_long("taxon_id").alias("taxon_id"),
+    )
+    per_id = (
+        raw.groupBy("id")
+        .agg(
+            F.min_by(row, version).alias("first"),
+            F.max_by(row, version).alias("latest"),
+            F.count_distinct("snapshot_file").alias("files"),
+        )
+        .filter(
+            (F.col("files") >= 2)
+            & (F.col("latest.evidence") == F.lit(LAB_EVIDENCE))
+            & F.col("latest.value").isNotNull()
+        )
+        .select(
+            "id",
+            F.col("latest.antibiotic").alias("antibiotic"),
+            F.col("latest.taxon_id").alias("taxon_id"),
+            F.col("first.value").alias("first_value"),
+            F.col("latest.value").alias("latest_value"),
+        )
+    )
+    labelled = label_organisms(per_id, pathogens)
+    changed = F.col("first_value").isNull() | (F.col("first_value") != F.col("latest_value"))
+    steps = F.when(
+        (F.col("first_value") > 0) & (F.col("latest_value") > 0),
+        F.abs(F.log2(F.col("latest_value") / F.col("first_value"))),
+    )
+    return labelled.groupBy("organism", "antibiotic").agg(
+        F.count(F.lit(1)).alias("redelivered"),
+        F.count_if(changed).alias("changed"),
+        F.avg(steps).alias("mean_abs_dilutions"),
+        F.max(steps).alias("max_abs_dilutions"),
+    )

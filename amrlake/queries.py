@@ -259,6 +259,11 @@ def validate_raw_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(VersionedTable(spark, run_folder(spark, "quarantine")).write(flagged))
 
 
+def snapshot_value_corrections(spark: SparkSession, root: str) -> DataFrame:
+    tables = Tables(spark, root)
+    return quality.snapshot_value_corrections(tables.amr_raw, tables.pathogens)
+
+
 def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.country_name_variants(Tables(spark, root).genome_metadata)
 
@@ -353,6 +358,10 @@ def collection_to_insert_lag(spark: SparkSession, root: str) -> DataFrame:
     return geography.collection_to_insert_lag(enriched_at(spark, root))
 
 
+def country_canonical_counts(spark: SparkSession, root: str) -> DataFrame:
+    return geography.country_canonical_counts(enriched_at(spark, root))
+
+
 def antibiotic_coverage_by_country(spark: SparkSession, root: str) -> DataFrame:
     return geography.antibiotic_coverage_by_country(enriched_at(spark, root))
 
@@ -393,8 +402,7 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "refresh")
     jobs.run_ingest(spark, tables.api_pages, tables.pathogens, f"{folder}/snapshots", f"{folder}/work")
     loaded = jobs.run_load(spark, f"{folder}/snapshots", tables.pathogens, f"{folder}/records")
-    metadata = jobs.build_metadata(spark, loaded.records, f"{folder}/metadata", fetched=tables.genome_metadata)
-    enriched = jobs.define_enriched_view(loaded.records, metadata.dimension)
+    metadata, enriched = jobs.run_enrich(spark, loaded.records, f"{folder}/metadata", fetched=tables.genome_metadata)
     exported = jobs.write_reports(spark, loaded.records, tables.drug_panels, f"{folder}/reports")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
