@@ -3,7 +3,9 @@
 from amrlake.operators.core import (
     DEFAULT_SELECTION,
     DEFAULT_YEARS,
+    LOOKUP_MAX_ROWS,
     Selection,
+    bounded_broadcast,
     conform_schema,
     filter_panel,
     latest_by,
@@ -19,7 +21,9 @@ from amrlake.operators.core import (
 __all__ = [
     "DEFAULT_SELECTION",
     "DEFAULT_YEARS",
+    "LOOKUP_MAX_ROWS",
     "Selection",
+    "bounded_broadcast",
     "conform_schema",
     "filter_panel",
     "latest_by",

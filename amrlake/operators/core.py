@@ -51,11 +51,11 @@ def require_present(df: DataFrame, *cols: str) -> DataFrame:
 def filter_panel(df: DataFrame, drug_panels: DataFrame, panel: str) -> DataFrame:
     """Keep rows whose (organism, antibiotic) equals, as exact text, a pair of ``panel``.
 
-    A left-semi join against the panel's pairs: the panel is a fixed list of a
-    few dozen rows, so the planner broadcasts it and the record side stays put.
+    A left-semi join against the panel's pairs, broadcast once their row count
+    is known to be small, so the record side is never shuffled for it.
     """
     pairs = drug_panels.filter(F.col("panel") == F.lit(panel)).select("organism", "antibiotic")
-    return df.join(pairs, ["organism", "antibiotic"], "left_semi")
+    return df.join(bounded_broadcast(pairs), ["organism", "antibiotic"], "left_semi")
 
 
 def min_support(agg: DataFrame, count_col: str, n: int) -> DataFrame:
@@ -82,12 +82,31 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def latest_by(df: DataFrame, key: str | Sequence[str], order: Column, cols: Sequence[str]) -> DataFrame:
-    """One row per key: the values of ``cols`` from the row with the greatest ``order``."""
+    """One row per key: the values of ``cols`` from the row with the greatest ``order``.
+
+    Rows tied on ``order`` within a key must be identical copies.  Each column
+    is its own ``max_by``, so columns a query does not use are pruned from the
+    aggregation and from the scan.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    row = F.struct(*[F.col(c) for c in cols])
-    return df.groupBy(*keys).agg(F.max_by(row, order).alias("_latest")).select(
-        *keys, *[F.col(f"_latest.{c}").alias(c) for c in cols if c not in keys]
-    )
+    return df.groupBy(*keys).agg(*[F.max_by(F.col(c), order).alias(c) for c in cols if c not in keys])
+
+
+# Largest lookup table that is broadcast to every task.
+LOOKUP_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    For lookup tables (pathogens, panels, regions): a small count job proves
+    the bound, so the big side of the join is never shuffled on a key with a
+    handful of values, whatever ``spark.sql.autoBroadcastJoinThreshold`` says.
+    Beyond the bound the planner picks the join by its own size estimate.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -63,6 +63,25 @@ def enrich_with_latest(records: DataFrame, metadata: DataFrame) -> DataFrame:
     return enrich(records, latest_metadata(metadata))
 
 
+def isolate_metadata_counts(
+    records: DataFrame,
+    dimension: DataFrame,
+    keys: tuple[str, ...] = (),
+    metadata: tuple[str, ...] = ("isolation_country",),
+) -> DataFrame:
+    """Records counted per (isolate, ``keys``) and joined to the isolate's metadata columns.
+
+    This is the enriched view pre-aggregated below the join: the aggregation
+    runs map-side first, so a reference isolate with a large share of all
+    records reaches the join as one row per key combination, and the join
+    moves one row per isolate and key instead of one per record.  Summing
+    ``n`` over the result gives the same counts as grouping the enriched view;
+    isolates without metadata (or a NULL id) keep NULL metadata columns.
+    """
+    counts = records.groupBy("genome_id", *keys).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(dimension.select("genome_id", *metadata), "genome_id", "left")
+
+
 def empty_metadata(spark: SparkSession) -> DataFrame:
     """A typed, empty metadata table of the nine text columns."""
     return spark.createDataFrame([], schemas.METADATA)

@@ -1,7 +1,11 @@
-"""Breakdowns of the enriched view by country, host and collection date.
-
-Filters on metadata columns reject NULL, so Catalyst turns the view's left join
-into an inner join and pushes the filter to the metadata side.
+"""Breakdowns of the enriched records by country, host and collection date.
+
+Each breakdown counts records per isolate (and its grouping keys) before
+meeting the metadata dimension, with map-side partial aggregation; the join
+then moves one row per isolate and key instead of one per record, and a
+reference isolate holding a large share of all records is no hot key there.
+Filters on metadata columns reject NULL, so Catalyst makes the left join an
+inner join and pushes the filter to the metadata side.
 """
 
 from __future__ import annotations
@@ -10,46 +14,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amrlake.functions import date_year
+from amrlake.plans.enrichment import isolate_metadata_counts
 from amrlake.plans.quality import country_forms
 
 
-def country_year_counts(enriched: DataFrame) -> DataFrame:
+def _records(col: str = "n") -> F.Column:
+    return F.sum(col).cast("long").alias("records")
+
+
+def country_year_counts(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Records and distinct isolates per isolation country and insertion year."""
+    joined = isolate_metadata_counts(records.filter(F.col("year_inserted").isNotNull()), dimension, ("year_inserted",))
     return (
-        enriched.filter(F.col("isolation_country").isNotNull() & F.col("year_inserted").isNotNull())
+        joined.filter(F.col("isolation_country").isNotNull())
         .groupBy("isolation_country", "year_inserted")
-        .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("genome_id").alias("isolates"))
+        .agg(_records(), F.count_distinct("genome_id").alias("isolates"))
     )
 
 
-def host_group_breakdown(enriched: DataFrame) -> DataFrame:
+def host_group_breakdown(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Records and isolates per host group (NULL, including no metadata, is a group) and organism."""
-    return enriched.groupBy("host_group", "organism").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("genome_id").alias("isolates")
-    )
+    joined = isolate_metadata_counts(records, dimension, ("organism",), ("host_group",))
+    return joined.groupBy("host_group", "organism").agg(_records(), F.count_distinct("genome_id").alias("isolates"))
 
 
-def collection_to_insert_lag(enriched: DataFrame) -> DataFrame:
+def collection_to_insert_lag(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Records per organism and years from collection to insertion (may be negative).
 
     Only collection dates starting with a four-digit year count; ``05/17/2019``
     and empty dates are left out.
     """
+    joined = isolate_metadata_counts(
+        records.filter(F.col("year_inserted").isNotNull()),
+        dimension,
+        ("organism", "year_inserted"),
+        ("collection_date",),
+    )
     collected = date_year("collection_date")
     return (
-        enriched.filter(F.col("year_inserted").isNotNull() & collected.isNotNull())
+        joined.filter(collected.isNotNull())
         .groupBy("organism", (F.col("year_inserted") - collected).cast("int").alias("lag_years"))
-        .agg(F.count(F.lit(1)).alias("records"))
+        .agg(_records())
     )
 
 
-def antibiotic_coverage_by_country(enriched: DataFrame) -> DataFrame:
+def antibiotic_coverage_by_country(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per isolation country: records and the distinct antibiotics, organisms and isolates covered."""
+    joined = isolate_metadata_counts(records, dimension, ("organism", "antibiotic"))
     return (
-        enriched.filter(F.col("isolation_country").isNotNull())
+        joined.filter(F.col("isolation_country").isNotNull())
         .groupBy("isolation_country")
         .agg(
-            F.count(F.lit(1)).alias("records"),
+            _records(),
             F.count_distinct("antibiotic").alias("antibiotics"),
             F.count_distinct("organism").alias("organisms"),
             F.count_distinct("genome_id").alias("isolates"),
@@ -57,19 +73,14 @@ def antibiotic_coverage_by_country(enriched: DataFrame) -> DataFrame:
     )
 
 
-def country_canonical_counts(enriched: DataFrame) -> DataFrame:
+def country_canonical_counts(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Records and isolates per country after merging spellings that differ by case, spaces or accents.
 
-    Rows are reduced to (spelling, isolate) pairs first; the Python form
-    function then runs once per distinct spelling (a few hundred texts), and
-    its small result is joined back.  Different names for one country stay
-    apart.
+    The Python form function runs once per distinct spelling (a few hundred
+    texts), and its small result is joined back.  Different names for one
+    country stay apart.
     """
-    pairs = (
-        enriched.filter(F.col("isolation_country").isNotNull())
-        .groupBy("isolation_country", "genome_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    pairs = isolate_metadata_counts(records, dimension).filter(F.col("isolation_country").isNotNull())
     forms = pairs.select("isolation_country").distinct().withColumn(
         "form", F.pandas_udf(country_forms, "string")("isolation_country")
     )
@@ -78,7 +89,7 @@ def country_canonical_counts(enriched: DataFrame) -> DataFrame:
         .groupBy("form")
         .agg(
             F.count_distinct("isolation_country").alias("spellings"),
-            F.sum("n").cast("long").alias("records"),
+            _records(),
             F.count_distinct("genome_id").alias("isolates"),
         )
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amrlake import schemas
-from amrlake.operators import conform_schema
+from amrlake.operators import bounded_broadcast, conform_schema
 from amrlake.plans import quality, reports
 from amrlake.plans.enrichment import empty_metadata, enrich, latest_metadata, metadata_dimension
 from amrlake.plans.records import latest_versions, normalize_records
@@ -76,7 +76,7 @@ def run_download(
     download check (zeros included, plus ``Total``) over the stored snapshots.
     """
     records = download(spark, taxa, **options)
-    names = pathogens.select(F.col("taxon_id").alias("requested_taxon"), "short_name")
+    names = bounded_broadcast(pathogens.select(F.col("taxon_id").alias("requested_taxon"), "short_name"))
     rows = records.join(names, "requested_taxon", "inner").select(
         snapshot_name(F.col("short_name"), F.col("fetched_at")).alias("snapshot_file"), "fetched_at", "record"
     )
@@ -169,8 +169,8 @@ def define_enriched_view(records: DataFrame, dimension: DataFrame, name: str = E
     view.createOrReplaceTempView(name)
     return EnrichResult(
         view=view,
-        coverage=quality.enrichment_coverage(view),
-        top_countries=quality.top_record_countries(view),
+        coverage=quality.enrichment_coverage(records, dimension),
+        top_countries=quality.top_record_countries(records, dimension),
     )
 
 

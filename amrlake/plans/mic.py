@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amrlake.functions import lenient_double, lenient_long, percent_of, round_half_away
+from amrlake.operators import bounded_broadcast
 from amrlake.plans.records import COMPUTATIONAL_EVIDENCE, LAB_EVIDENCE, label_organisms, latest_versions
 
 PAIR = ("organism", "antibiotic")
@@ -112,7 +113,7 @@ def isolate_mic_profile(records: DataFrame) -> DataFrame:
 
 def isolate_panel_completeness(records: DataFrame, drug_panels: DataFrame, panel: str = "report") -> DataFrame:
     """Per isolate and organism with panel drugs: panel size, drugs measured, completeness."""
-    pairs = drug_panels.filter(F.col("panel") == F.lit(panel)).select(*PAIR).distinct()
+    pairs = bounded_broadcast(drug_panels.filter(F.col("panel") == F.lit(panel)).select(*PAIR).distinct())
     sizes = pairs.groupBy("organism").agg(F.count(F.lit(1)).alias("panel_drugs"))
     with_key = records.filter(F.col("genome_id").isNotNull())
     isolates = with_key.select("genome_id", "organism").distinct().join(sizes, "organism", "inner")

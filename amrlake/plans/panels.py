@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amrlake.functions import format_count, percent_of, round_half_away
+from amrlake.plans.enrichment import isolate_metadata_counts
 from amrlake.operators import (
     DEFAULT_SELECTION,
     Selection,
+    bounded_broadcast,
     filter_panel,
     min_support,
     ordered_concat,
@@ -98,27 +100,33 @@ def top_antibiotics_for_organism(
     """The ``k`` most tested antibiotics of one organism within the years.
 
     Without an organism, the first organism option (the smallest name) is used;
-    it is found by a global aggregate and applied as a one-row join, so nothing
-    passes through the driver.
+    it is found by a global aggregate (exactly one row, so broadcasting it is
+    safe) and applied as a semi-join, so nothing passes through the driver.
     """
     lo, hi = years
     in_years = records.filter(F.col("year_inserted").between(F.lit(lo), F.lit(hi)))
     if organism is None:
         first = records.agg(F.min("organism").alias("organism"))
-        chosen = in_years.join(first, "organism", "left_semi")
+        chosen = in_years.join(F.broadcast(first), "organism", "left_semi")
     else:
         chosen = in_years.filter(F.col("organism") == F.lit(organism))
     counts = chosen.groupBy("antibiotic").agg(F.count(F.lit(1)).alias("times_tested"))
     return top_k(counts, [F.desc("times_tested"), F.asc_nulls_last("antibiotic")], k)
 
 
-def country_organism_counts(enriched: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
-    """Selected records per isolation country (exact text) and organism, most first."""
+def country_organism_counts(
+    records: DataFrame, dimension: DataFrame, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    """Selected records per isolation country (exact text) and organism, most first.
+
+    Records are counted per isolate before meeting the metadata, so the join
+    carries one row per isolate and organism.
+    """
+    joined = isolate_metadata_counts(selection.apply(records), dimension, ("organism",))
     return (
-        selection.apply(enriched)
-        .filter(F.col("isolation_country").isNotNull())
+        joined.filter(F.col("isolation_country").isNotNull())
         .groupBy("isolation_country", "organism")
-        .agg(F.count(F.lit(1)).alias("records"))
+        .agg(F.sum("n").cast("long").alias("records"))
         .orderBy(F.desc("records"), F.asc("isolation_country"), F.asc("organism"))
     )
 
@@ -145,7 +153,7 @@ def country_totals(counts: DataFrame) -> DataFrame:
 
 def region_countries(regions: DataFrame, region: str) -> DataFrame:
     """The exact country spellings of one region."""
-    return (
+    return bounded_broadcast(
         regions.filter(F.col("region") == F.lit(region))
         .select(F.col("country").alias("isolation_country"))
         .distinct()
@@ -153,7 +161,8 @@ def region_countries(regions: DataFrame, region: str) -> DataFrame:
 
 
 def region_spotlight(
-    enriched: DataFrame,
+    records: DataFrame,
+    dimension: DataFrame,
     regions: DataFrame,
     selection: Selection = DEFAULT_SELECTION,
     region: str = "Africa",
@@ -162,20 +171,24 @@ def region_spotlight(
 
     No MIC filter and no minimum count, so the median is NULL for a group
     without values.  Other spellings of a country fall outside the region.
+    Records are counted per (isolate, organism, value) before the join; the
+    exact median is then taken over those values weighted by their counts.
     """
-    picked = selection.apply(enriched).join(region_countries(regions, region), "isolation_country", "left_semi")
+    joined = isolate_metadata_counts(selection.apply(records), dimension, ("organism", "measurement_value"))
+    picked = joined.join(region_countries(regions, region), "isolation_country", "left_semi")
     return (
         picked.groupBy("isolation_country", "organism")
         .agg(
-            F.count(F.lit(1)).alias("records"),
-            round_half_away(F.median("measurement_value")).alias("median_mic"),
+            F.sum("n").cast("long").alias("records"),
+            round_half_away(F.percentile("measurement_value", 0.5, F.col("n"))).alias("median_mic"),
         )
         .orderBy(F.desc("records"), F.asc("isolation_country"), F.asc("organism"))
     )
 
 
 def region_share(
-    enriched: DataFrame,
+    records: DataFrame,
+    dimension: DataFrame,
     regions: DataFrame,
     selection: Selection = DEFAULT_SELECTION,
     region: str = "Africa",
@@ -187,11 +200,12 @@ def region_share(
     spotlight counts.  No row when the region has no selected records.
     """
     countries = region_countries(regions, region).withColumn("_in_region", F.lit(True))
-    flagged = selection.apply(enriched).join(countries, "isolation_country", "left")
+    joined = isolate_metadata_counts(selection.apply(records), dimension)
+    flagged = joined.join(countries, "isolation_country", "left")
     in_region = F.coalesce(F.col("_in_region"), F.lit(False))
     agg = flagged.agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count_if(in_region).alias("region_records"),
+        F.sum("n").alias("_total"),
+        F.coalesce(F.sum(F.when(in_region, F.col("n"))), F.lit(0)).cast("long").alias("region_records"),
         F.count_distinct(F.when(in_region, F.col("isolation_country"))).alias("region_countries"),
     )
     return agg.filter(F.col("region_records") > 0).select(

@@ -24,8 +24,8 @@ from amrlake.functions import (
     snapshot_year,
     year_prefix,
 )
-from amrlake.operators import top_k
-from amrlake.plans.enrichment import record_keys
+from amrlake.operators import bounded_broadcast, top_k
+from amrlake.plans.enrichment import isolate_metadata_counts, record_keys
 from amrlake.plans.records import LAB_EVIDENCE, is_lab, label_organisms
 
 
@@ -125,19 +125,27 @@ def top_metadata_countries(dimension: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.desc("n"), F.asc("isolation_country")], k)
 
 
-def enrichment_coverage(enriched: DataFrame) -> DataFrame:
-    """Enriched rows, rows with a country, and their share (0 for an empty view)."""
-    return enriched.agg(
-        F.count(F.lit(1)).alias("total_rows"), F.count("isolation_country").alias("with_country")
+def enrichment_coverage(records: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Enriched rows, rows with a country, and their share (0 for an empty view).
+
+    Counted per isolate before the join with the metadata.
+    """
+    joined = isolate_metadata_counts(records, dimension)
+    return joined.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("isolation_country").isNotNull(), F.col("n"))), F.lit(0))
+        .cast("long")
+        .alias("with_country"),
     ).select("total_rows", "with_country", percent_of("with_country", "total_rows").alias("pct_with_country"))
 
 
-def top_record_countries(enriched: DataFrame, k: int = 15) -> DataFrame:
+def top_record_countries(records: DataFrame, dimension: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` countries with most laboratory records (records, not isolates)."""
     counts = (
-        enriched.filter(F.col("isolation_country").isNotNull())
+        isolate_metadata_counts(records, dimension)
+        .filter(F.col("isolation_country").isNotNull())
         .groupBy("isolation_country")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").cast("long").alias("n"))
     )
     return top_k(counts, [F.desc("n"), F.asc("isolation_country")], k)
 
@@ -255,7 +263,7 @@ def validate_raw_records(raw: DataFrame, pathogens: DataFrame) -> DataFrame:
     ``bad_taxon``, ``unknown_taxon``, ``bad_date`` and ``no_genome``.
     """
     looks_lab = F.lower(F.trim(F.col("evidence"))) == F.lit("laboratory method")
-    taxa = pathogens.select(F.col("taxon_id").alias("_known_taxon"))
+    taxa = bounded_broadcast(pathogens.select(F.col("taxon_id").alias("_known_taxon")))
     considered = raw.filter(looks_lab).withColumn("_taxon", lenient_long("taxon_id"))
     considered = considered.join(taxa, considered["_taxon"] == taxa["_known_taxon"], "left")
 

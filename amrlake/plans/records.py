@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amrlake import schemas
+from amrlake.operators import bounded_broadcast, latest_by
 from amrlake.sources.tables import Tables
 from amrlake.functions import (
     flatten_ids,
@@ -40,12 +41,12 @@ def lab_only(raw: DataFrame) -> DataFrame:
 def label_organisms(df: DataFrame, pathogens: DataFrame, key: str = "taxon_id") -> DataFrame:
     """Add ``organism``: the configured pathogen name for the taxon, else ``Unknown``.
 
-    The pathogen list is a handful of configuration rows, so the planner turns
-    this left join into a broadcast hash join and the record side is never
-    shuffled.
+    The pathogen list is a handful of configuration rows; it is broadcast once
+    its row count is proven small, so the record side is never shuffled on
+    the few taxon values.
     """
-    names = pathogens.select(
-        F.col("taxon_id").alias("_label_taxon"), F.col("name").alias("_label_name")
+    names = bounded_broadcast(
+        pathogens.select(F.col("taxon_id").alias("_label_taxon"), F.col("name").alias("_label_name"))
     )
     joined = df.join(names, df[key] == names["_label_taxon"], "left")
     return joined.withColumn(
@@ -87,15 +88,8 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     Rows tied on both are identical copies, so any of them stands for the id.
     A single shuffle on ``id``; ids are near-unique, so no group is large.
     """
-    version = F.struct(
-        snapshot_date("snapshot_file").alias("day"), F.col("fetched_at").alias("at")
-    )
-    row = F.struct(*[F.col(c) for c in raw.columns])
-    return (
-        raw.groupBy("id")
-        .agg(F.max_by(row, version).alias("_latest"))
-        .select("_latest.*")
-    )
+    version = F.struct(snapshot_date("snapshot_file").alias("day"), F.col("fetched_at").alias("at"))
+    return latest_by(raw, "id", version, raw.columns).select(*raw.columns)
 
 
 def load_records(raw: DataFrame, pathogens: DataFrame) -> DataFrame:

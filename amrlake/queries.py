@@ -33,6 +33,11 @@ def dimension_at(spark: SparkSession, root: str) -> DataFrame:
     return metadata_dimension(records_at(spark, root), Tables(spark, root).genome_metadata)
 
 
+def latest_metadata_at(spark: SparkSession, root: str) -> DataFrame:
+    """Each isolate's latest metadata fetch (joining it gives the enriched view's metadata)."""
+    return latest_metadata(Tables(spark, root).genome_metadata)
+
+
 # Records -----------------------------------------------------------------------
 
 
@@ -141,7 +146,7 @@ def top_antibiotics_for_organism(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_organism_counts(spark: SparkSession, root: str) -> DataFrame:
-    return panels.country_organism_counts(enriched_at(spark, root))
+    return panels.country_organism_counts(records_at(spark, root), latest_metadata_at(spark, root))
 
 
 def country_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -149,11 +154,11 @@ def country_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_spotlight(spark: SparkSession, root: str) -> DataFrame:
-    return panels.region_spotlight(enriched_at(spark, root), Tables(spark, root).regions)
+    return panels.region_spotlight(records_at(spark, root), latest_metadata_at(spark, root), Tables(spark, root).regions)
 
 
 def region_share(spark: SparkSession, root: str) -> DataFrame:
-    return panels.region_share(enriched_at(spark, root), Tables(spark, root).regions)
+    return panels.region_share(records_at(spark, root), latest_metadata_at(spark, root), Tables(spark, root).regions)
 
 
 # Enrichment ------------------------------------------------------------------------
@@ -193,11 +198,11 @@ def top_metadata_countries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return quality.enrichment_coverage(enriched_at(spark, root))
+    return quality.enrichment_coverage(records_at(spark, root), latest_metadata_at(spark, root))
 
 
 def top_record_countries(spark: SparkSession, root: str) -> DataFrame:
-    return quality.top_record_countries(enriched_at(spark, root))
+    return quality.top_record_countries(records_at(spark, root), latest_metadata_at(spark, root))
 
 
 # Data quality ------------------------------------------------------------------------
@@ -347,23 +352,23 @@ def coverage_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_year_counts(spark: SparkSession, root: str) -> DataFrame:
-    return geography.country_year_counts(enriched_at(spark, root))
+    return geography.country_year_counts(records_at(spark, root), latest_metadata_at(spark, root))
 
 
 def host_group_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return geography.host_group_breakdown(enriched_at(spark, root))
+    return geography.host_group_breakdown(records_at(spark, root), latest_metadata_at(spark, root))
 
 
 def collection_to_insert_lag(spark: SparkSession, root: str) -> DataFrame:
-    return geography.collection_to_insert_lag(enriched_at(spark, root))
+    return geography.collection_to_insert_lag(records_at(spark, root), latest_metadata_at(spark, root))
 
 
 def country_canonical_counts(spark: SparkSession, root: str) -> DataFrame:
-    return geography.country_canonical_counts(enriched_at(spark, root))
+    return geography.country_canonical_counts(records_at(spark, root), latest_metadata_at(spark, root))
 
 
 def antibiotic_coverage_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return geography.antibiotic_coverage_by_country(enriched_at(spark, root))
+    return geography.antibiotic_coverage_by_country(records_at(spark, root), latest_metadata_at(spark, root))
 
 
 # Recorded downloads --------------------------------------------------------------------------

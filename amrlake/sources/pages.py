@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from amrlake import schemas
+from amrlake.operators import bounded_broadcast
 
 # Why a walk stopped, in the order the rules are checked.
 STOP_REASONS = (
@@ -196,7 +197,7 @@ def taken_pages(pages: DataFrame, walk: DataFrame | None = None) -> DataFrame:
 
 def configured_crawls(df: DataFrame, pathogens: DataFrame) -> DataFrame:
     """Rows of crawls whose taxon is a configured pathogen."""
-    return df.join(pathogens.select("taxon_id"), "taxon_id", "left_semi")
+    return df.join(bounded_broadcast(pathogens.select("taxon_id")), "taxon_id", "left_semi")
 
 
 def paged_scan(pages: DataFrame, pathogens: DataFrame) -> DataFrame:
@@ -256,7 +257,7 @@ def crawl_summary(pages: DataFrame, pathogens: DataFrame, walk: DataFrame | None
         F.coalesce(F.sum(F.when(F.col("taken"), F.col("n_records"))), F.lit(0)).cast("long").alias("records"),
         F.max(F.coalesce(F.col("stop_reason") == "failed", F.lit(False))).alias("failed"),
     )
-    names = pathogens.select("taxon_id", F.col("name").alias("organism"))
+    names = bounded_broadcast(pathogens.select("taxon_id", F.col("name").alias("organism")))
     return per_crawl.join(names, "taxon_id", "inner").select(
         "crawl_id", "taxon_id", "organism", "pages", "records", "failed"
     )

@@ -103,17 +103,17 @@ def test_region_spelling_and_share(spark):
     rows = [{"genome_id": "g1"}] + [{"genome_id": "g2"}] * 15
     recs = records(spark, rows)
     meta = metadata(spark, [{"genome_id": "g1", "isolation_country": "Ivory Coast"}, {"genome_id": "g2", "isolation_country": "Cote d'Ivoire"}])
-    enriched = enrich(recs, latest_metadata(meta))
-    spot = panels.region_spotlight(enriched, regions).collect()
+    dim = latest_metadata(meta)
+    spot = panels.region_spotlight(recs, dim, regions).collect()
     assert [(r.isolation_country, r.records) for r in spot] == [("Ivory Coast", 1)]
-    share = panels.region_share(enriched, regions).collect()
+    share = panels.region_share(recs, dim, regions).collect()
     assert [(r.region_records, r.region_countries, r.pct_of_total) for r in share] == [(1, 1, 6.2)]
 
 
 def test_region_share_empty_when_no_region_rows(spark):
     regions = spark.createDataFrame([("Africa", "Kenya")], REGIONS)
-    enriched = enrich(records(spark, [{}]), latest_metadata(metadata(spark, [{"genome_id": "573.1", "isolation_country": "Peru"}])))
-    assert panels.region_share(enriched, regions).count() == 0
+    dim = latest_metadata(metadata(spark, [{"genome_id": "573.1", "isolation_country": "Peru"}]))
+    assert panels.region_share(records(spark, [{}]), dim, regions).count() == 0
 
 
 def test_breakdown_text(spark):
@@ -131,7 +131,7 @@ def test_no_metadata_keeps_records_and_country_panels_are_empty(spark):
     recs = records(spark, [{}, {}])
     enriched = enrich(recs, empty_metadata(spark))
     assert enriched.count() == 2
-    assert panels.country_organism_counts(enriched).count() == 0
+    assert panels.country_organism_counts(recs, empty_metadata(spark)).count() == 0
 
 
 def test_selection(spark):
@@ -146,3 +146,13 @@ def test_top_antibiotics_for_first_organism(spark):
     rows = [{"organism": SA, "antibiotic": "x"}, {"organism": KP, "antibiotic": "y"}, {"organism": KP, "antibiotic": "y"}]
     out = panels.top_antibiotics_for_organism(records(spark, rows)).collect()
     assert [(r.antibiotic, r.times_tested) for r in out] == [("y", 2)]
+
+
+def test_region_median_weights_repeated_values(spark):
+    regions = spark.createDataFrame([("Africa", "Kenya")], REGIONS)
+    rows = [{"genome_id": "g1", "measurement_value": v} for v in (1.0, 1.0, 1.0, 8.0)] + [
+        {"genome_id": "g2", "measurement_value": v} for v in (2.0, None)
+    ]
+    meta = metadata(spark, [{"genome_id": "g1", "isolation_country": "Kenya"}, {"genome_id": "g2", "isolation_country": "Kenya"}])
+    (row,) = panels.region_spotlight(records(spark, rows), latest_metadata(meta), regions).collect()
+    assert (row.records, row.median_mic) == (6, 1.0)
