@@ -106,7 +106,10 @@ def run_load(
             raise FileNotFoundError(f"no snapshot files under {raw}; the record table is left unchanged")
         raw = read_snapshots(spark, raw)
     source = latest_versions(raw) if latest_only else raw
-    stored = spark.read.parquet(VersionedTable(spark, table_root).write(normalize_records(source, pathogens)))
+    # Clustering each file by year and organism lets Parquet row-group statistics skip
+    # data for the panels' year and organism filters.
+    table = normalize_records(source, pathogens).sortWithinPartitions("year_inserted", "organism")
+    stored = spark.read.parquet(VersionedTable(spark, table_root).write(table))
     return LoadResult(
         records=stored,
         file_yield=quality.file_yield(raw),

@@ -175,13 +175,15 @@ def metadata_duplicate_keys(metadata: DataFrame) -> DataFrame:
 def records_without_metadata(records: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per organism: records (and their isolates) that no metadata row describes.
 
-    A left-anti join keeps records with a NULL or unmatched ``genome_id``; the
-    metadata side is reduced to distinct keys first.
+    Both sides are reduced before the left-anti join: records to counts per
+    (isolate, organism), metadata to distinct keys.  A NULL or unmatched
+    ``genome_id`` finds no key and is kept.
     """
     keys = metadata.select("genome_id").distinct()
-    missing = records.join(keys, "genome_id", "left_anti")
+    counts = records.groupBy("genome_id", "organism").agg(F.count(F.lit(1)).alias("n"))
+    missing = counts.join(keys, "genome_id", "left_anti")
     return missing.groupBy("organism").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("genome_id").alias("isolates")
+        F.sum("n").cast("long").alias("records"), F.count_distinct("genome_id").alias("isolates")
     )
 
 

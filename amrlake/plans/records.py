@@ -89,7 +89,8 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     A single shuffle on ``id``; ids are near-unique, so no group is large.
     """
     version = F.struct(snapshot_date("snapshot_file").alias("day"), F.col("fetched_at").alias("at"))
-    return latest_by(raw, "id", version, raw.columns).select(*raw.columns)
+    versioned = raw.withColumn("_version", version)
+    return latest_by(versioned, "id", F.col("_version"), raw.columns).select(*raw.columns)
 
 
 def load_records(raw: DataFrame, pathogens: DataFrame) -> DataFrame:

@@ -105,9 +105,11 @@ def key_pair_mic_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.write_reports(
-        spark, records_at(spark, root), Tables(spark, root).drug_panels, run_folder(spark, "reports")
-    )
+    """Load and store the records once, then export the six reports over the stored table."""
+    tables = Tables(spark, root)
+    folder = run_folder(spark, "reports")
+    stored = jobs.run_load(spark, tables.amr_raw, tables.pathogens, f"{folder}/records").records
+    return jobs.write_reports(spark, stored, tables.drug_panels, f"{folder}/tsv")
 
 
 # Dashboard panels ----------------------------------------------------------------
