@@ -96,17 +96,25 @@ def latest_by(df: DataFrame, key: str | Sequence[str], order: Column, cols: Sequ
 LOOKUP_MAX_ROWS = 100_000
 
 
+_SMALL_LOOKUPS: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
     For lookup tables (pathogens, panels, regions): a small count job proves
     the bound, so the big side of the join is never shuffled on a key with a
     handful of values, whatever ``spark.sql.autoBroadcastJoinThreshold`` says.
-    Beyond the bound the planner picks the join by its own size estimate.
+    Beyond the bound the planner picks the join by its own size estimate.  The
+    verdict is remembered per application and lookup plan, so the same lookup
+    is counted once per session.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SMALL_LOOKUPS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL_LOOKUPS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
