@@ -187,11 +187,17 @@ def publication_counts(records: DataFrame) -> DataFrame:
 def coverage_rollup(records: DataFrame) -> DataFrame:
     """Records and isolates at four levels: pair-year, pair, organism and overall.
 
-    One ``rollup``; ``level`` counts the rolled-up columns, so a rolled-up NULL
-    is told apart from a NULL antibiotic or year.
+    Records are first reduced to one row per (organism, antibiotic, year,
+    isolate) with its count, so the rollup's four grouping sets (and the
+    distinct count's expansion) multiply that reduced set, not the records.
+    ``level`` counts the rolled-up columns, so a rolled-up NULL is told apart
+    from a NULL antibiotic or year.
     """
-    rolled = records.rollup("organism", "antibiotic", "year_inserted").agg(
-        F.count(F.lit(1)).alias("records"),
+    base = records.groupBy("organism", "antibiotic", "year_inserted", "genome_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    rolled = base.rollup("organism", "antibiotic", "year_inserted").agg(
+        F.sum("n").cast("long").alias("records"),
         F.count_distinct("genome_id").alias("isolates"),
         F.grouping_id().alias("_gid"),
     )
