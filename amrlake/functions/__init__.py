@@ -14,6 +14,7 @@ from amrlake.functions.expressions import (
     snapshot_date,
     snapshot_prefix,
     snapshot_year,
+    utc_date,
     year_prefix,
 )
 
@@ -31,5 +32,6 @@ __all__ = [
     "snapshot_date",
     "snapshot_prefix",
     "snapshot_year",
+    "utc_date",
     "year_prefix",
 ]

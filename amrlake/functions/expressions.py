@@ -99,6 +99,12 @@ def format_count(label: ColumnOrName, n: ColumnOrName) -> Column:
     return F.concat(_col(label), F.lit(": "), F.format_number(_col(n), 0))
 
 
+def utc_date(c: ColumnOrName) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(micros_per_day)).cast("int"))
+
+
 def snapshot_prefix(c: ColumnOrName) -> Column:
     """The pathogen prefix of a snapshot file name, the text before ``_amr_``."""
     return F.substring_index(_col(c), "_amr_", 1)

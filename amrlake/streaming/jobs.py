@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from amrlake import schemas
-from amrlake.functions import lenient_double, lenient_long
+from amrlake.functions import lenient_double, lenient_long, utc_date
 from amrlake.plans.records import is_lab, label_organisms, normalize_records
 from amrlake.sources.storage import path_exists
 
@@ -206,7 +206,7 @@ def stream_snapshot_day_counts(
     """
     raw = raw_stream(spark, source, max_files_per_trigger)
     labelled = label_organisms(raw.withColumn("_taxon", lenient_long("taxon_id")), pathogens, key="_taxon")
-    rows = labelled.select("id", F.to_date("fetched_at").alias("fetch_day"), "organism", is_lab().alias("is_lab"))
+    rows = labelled.select("id", utc_date("fetched_at").alias("fetch_day"), "organism", is_lab().alias("is_lab"))
     per_day = rows.filter("is_lab").groupBy("fetch_day", "organism").agg(F.count(F.lit(1)).alias("records"))
     _run_available(
         per_day.writeStream.outputMode("update").foreachBatch(_log_writer(f"{out_root}/records")),

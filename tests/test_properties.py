@@ -38,3 +38,19 @@ def test_number_and_year_rules(spark, values):
     for row in rows:
         assert row.v == expected_value(row.t), json.dumps(row.t)
         assert row.y == expected_year(row.t), json.dumps(row.t)
+
+
+def test_utc_date_ignores_the_session_zone(spark):
+    from datetime import datetime, timezone
+
+    from amrlake.functions import utc_date
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        instant = datetime(2024, 1, 8, 3, 0, tzinfo=timezone.utc)
+        df = spark.createDataFrame([(instant,)], "t timestamp")
+        (row,) = df.select(utc_date("t").alias("d")).collect()
+        assert str(row.d) == "2024-01-08"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
