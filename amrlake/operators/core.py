@@ -106,7 +106,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFra
     the bound, so the big side of the join is never shuffled on a key with a
     handful of values, whatever ``spark.sql.autoBroadcastJoinThreshold`` says.
     Beyond the bound the planner picks the join by its own size estimate.  The
-    verdict is remembered per application and lookup plan, so the same lookup
+    outcome of the check is remembered per application and lookup plan, so the same lookup
     is counted once per session.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
