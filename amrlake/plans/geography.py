@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amrlake.functions import date_year
+from amrlake.operators import bounded_broadcast
 from amrlake.plans.enrichment import isolate_metadata_counts
 from amrlake.plans.quality import country_forms
 
@@ -93,3 +94,36 @@ def country_canonical_counts(records: DataFrame, dimension: DataFrame) -> DataFr
             F.count_distinct("genome_id").alias("isolates"),
         )
     )
+
+
+def panel_gap_report(records: DataFrame, dimension: DataFrame, drug_panels: DataFrame, panel: str = "report") -> DataFrame:
+    """Where surveillance misses key drugs: per organism and panel antibiotic, the countries with
+    laboratory records for the organism but no numeric MIC for that antibiotic.
+
+    Both sides are counted per isolate before meeting the metadata.  The
+    candidate rows are the organism's countries times its panel drugs, a
+    bounded product (countries x a handful of drugs); the measured
+    (organism, antibiotic, country) triples are removed with a left-anti join.
+    ``organism_records`` is the organism's record count in that country.
+    """
+    pairs = bounded_broadcast(drug_panels.filter(F.col("panel") == F.lit(panel)).select("organism", "antibiotic").distinct())
+    countries = (
+        isolate_metadata_counts(records, dimension, ("organism",))
+        .filter(F.col("isolation_country").isNotNull())
+        .groupBy("organism", "isolation_country")
+        .agg(_records("n").alias("organism_records"))
+    )
+    measured = (
+        isolate_metadata_counts(
+            records.filter(F.col("measurement_value").isNotNull()).join(pairs, ["organism", "antibiotic"], "left_semi"),
+            dimension,
+            ("organism", "antibiotic"),
+        )
+        .filter(F.col("isolation_country").isNotNull())
+        .select("organism", "antibiotic", "isolation_country")
+        .distinct()
+    )
+    candidates = countries.join(pairs, "organism")
+    return candidates.join(measured, ["organism", "antibiotic", "isolation_country"], "left_anti").select(
+        "organism", "antibiotic", "isolation_country", "organism_records"
+    )

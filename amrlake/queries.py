@@ -369,6 +369,12 @@ def country_canonical_counts(spark: SparkSession, root: str) -> DataFrame:
     return geography.country_canonical_counts(records_at(spark, root), latest_metadata_at(spark, root))
 
 
+def panel_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return geography.panel_gap_report(
+        records_at(spark, root), latest_metadata_at(spark, root), Tables(spark, root).drug_panels
+    )
+
+
 def antibiotic_coverage_by_country(spark: SparkSession, root: str) -> DataFrame:
     return geography.antibiotic_coverage_by_country(records_at(spark, root), latest_metadata_at(spark, root))
 
