@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("query", help="run one query")
     run.add_argument("name", choices=query_names())
     run.add_argument("--root", required=True, help="folder holding the source tables")
-    run.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    run.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     run.add_argument("--show", type=int, default=20, help="rows to show")
     refresh = sub.add_parser("refresh", help="download replay, load, metadata, enrichment and reports")
     refresh.add_argument("--root", required=True)
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = getattr(queries, args.name)(spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -9,6 +9,7 @@ that was actually written.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,13 +47,13 @@ def run_ingest(
 ) -> IngestResult:
     """Replay recorded downloads into dated snapshots and summarize them.
 
-    The walk is stored once under ``work_root`` and reused by the snapshot
-    write and the summary.  Crawls that ended on a failed page are reported
+    The walk is stored once, in a new folder under ``work_root``, and reused
+    by the snapshot write and the summary.  Crawls that ended on a failed page are reported
     (``on_failure="raise"`` turns them into an error) instead of passing as
     complete downloads.
     """
-    walk_path = f"{work_root.rstrip('/')}/walk"
-    walk_pages(pages).write.mode("overwrite").parquet(walk_path)
+    walk_path = f"{work_root.rstrip('/')}/walk-{uuid.uuid4().hex[:12]}"
+    walk_pages(pages).write.mode("errorifexists").parquet(walk_path)
     walk = spark.read.parquet(walk_path)
     write_snapshots(snapshot_rows(pages, pathogens, walk), snapshot_root)
     crawls = crawl_summary(pages, pathogens, walk)
