@@ -90,3 +90,24 @@ def test_enriched_view_without_metadata(spark):
     assert VersionedTable(spark, f"{folder}/m").versions() == [1]
     jobs.ensure_enriched_view(spark, recs, f"{folder}/m", name="test_view_first_run")
     assert VersionedTable(spark, f"{folder}/m").versions() == [1]
+
+
+def test_bootstrap_cap_truncates_like_brute_force(spark, sf_small):
+    from amrlake.plans.records import latest_records_at
+    from amrlake.sources.tables import Tables
+
+    tables = Tables(spark, sf_small)
+    folder = run_folder(spark, "test-bootstrap-cap")
+    jobs.run_bootstrap(spark, tables.amr_raw, tables.pathogens, f"{folder}/r", f"{folder}/m", cap=10)
+    got = sorted((r.taxon_id, r.record_id) for r in VersionedTable(spark, f"{folder}/r").read().collect())
+    configured = {r.taxon_id for r in tables.pathogens.collect()}
+    by_taxon: dict = {}
+    for r in latest_records_at(spark, sf_small).collect():
+        if r.taxon_id in configured:
+            by_taxon.setdefault(r.taxon_id, []).append(r)
+    expected = []
+    for taxon, rows in by_taxon.items():
+        rows.sort(key=lambda r: (r.genome_id is None, r.genome_id or "", r.record_id))
+        expected += [(taxon, r.record_id) for r in rows[:10]]
+    assert got == sorted(expected)
+    assert len(got) == 10 * len(by_taxon)
