@@ -11,9 +11,13 @@ from amrlake.plans import isolates, mic
 from amrlake.plans.records import records_at
 
 
-@pytest.fixture(scope="module")
-def recs(spark, sf_medium):
-    return records_at(spark, sf_medium)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def recs(spark, request):
+    import os
+
+    from conftest import data_root
+
+    return records_at(spark, os.path.join(data_root(), request.param))
 
 
 def test_distinct_isolates_within_five_percent(recs):
