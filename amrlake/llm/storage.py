@@ -1,0 +1,20 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Writing a table cuts the lineage: when an executor is lost, later stages read the files
+again and nothing before them is repeated.  Spark also knows the stored size, so it picks
+joins by what a table really holds.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from amrlake.session import run_folder
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to a fresh shared folder and return them read back."""
+    spark = rows.sparkSession
+    folder = run_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
