@@ -9,8 +9,6 @@ except that a text shorter than a gram is hashed as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -66,13 +64,12 @@ def chosen_hashes(text: str | None, gram: int = GRAM, window: int = WINDOW) -> t
 def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """Struct of ``fingerprint`` (eight hex digits per chosen hash, in text order) and ``positions``."""
 
+    # A plain function: Spark sends all texts of a row that need it to the same worker.
     @F.pandas_udf("fingerprint string, positions array<bigint>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            found = [chosen_hashes(t, gram, window) for t in texts]
-            yield pd.DataFrame(
-                {"fingerprint": [h.astype(">u4").tobytes().hex() for h, _ in found], "positions": [p for _, p in found]}
-            )
+    def of(texts: pd.Series) -> pd.DataFrame:
+        found = [chosen_hashes(t, gram, window) for t in texts]
+        written = [h.astype(">u4").tobytes().hex() for h, _ in found]
+        return pd.DataFrame({"fingerprint": written, "positions": [p for _, p in found]})
 
     return of(text)
 
