@@ -66,7 +66,7 @@ def flatten_ids(c: ColumnOrName, sep: str = ";") -> Column:
     text = _col(c)
     as_list = F.from_json(text, "array<string>")
     return (
-        F.when(F.ltrim(text).startswith("["), F.array_join(as_list, sep))
+        F.when(F.ltrim(text).startswith("[") & as_list.isNotNull(), F.array_join(as_list, sep))
         .when((text == "") | (text == "0"), F.lit(None).cast("string"))
         .otherwise(text)
     )

@@ -3,9 +3,7 @@
 from amrlake.operators.core import (
     DEFAULT_SELECTION,
     DEFAULT_YEARS,
-    LOOKUP_MAX_ROWS,
     Selection,
-    bounded_broadcast,
     conform_schema,
     filter_panel,
     latest_by,
@@ -21,9 +19,7 @@ from amrlake.operators.core import (
 __all__ = [
     "DEFAULT_SELECTION",
     "DEFAULT_YEARS",
-    "LOOKUP_MAX_ROWS",
     "Selection",
-    "bounded_broadcast",
     "conform_schema",
     "filter_panel",
     "latest_by",

@@ -3,10 +3,10 @@
 Metadata is fetched per isolate and may be fetched again later; the dimension
 keeps each isolate's latest fetch, so the left join never multiplies records.
 The join is planned by Spark: a broadcast hash join while the dimension's size
-estimate is under ``spark.sql.autoBroadcastJoinThreshold``, otherwise a
-sort-merge join whose dimension side keeps the partitioning of its own
-aggregation.  AQE splits the partition of a reference strain that carries a
-large share of all records (``spark.sql.adaptive.skewJoin.enabled``).
+size is under ``spark.sql.autoBroadcastJoinThreshold``, otherwise a sort-merge
+join.  Store the dimension before joining it: only then do both sides get an
+exchange of their own, and AQE can split the partition of a reference strain
+that carries a large share of all records (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations

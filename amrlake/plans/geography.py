@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amrlake.functions import date_year
-from amrlake.operators import bounded_broadcast
 from amrlake.plans.enrichment import isolate_metadata_counts
 from amrlake.plans.quality import country_forms
 
@@ -106,7 +105,7 @@ def panel_gap_report(records: DataFrame, dimension: DataFrame, drug_panels: Data
     (organism, antibiotic, country) triples are removed with a left-anti join.
     ``organism_records`` is the organism's record count in that country.
     """
-    pairs = bounded_broadcast(drug_panels.filter(F.col("panel") == F.lit(panel)).select("organism", "antibiotic").distinct())
+    pairs = drug_panels.filter(F.col("panel") == F.lit(panel)).select("organism", "antibiotic").distinct()
     countries = (
         isolate_metadata_counts(records, dimension, ("organism",))
         .filter(F.col("isolation_country").isNotNull())

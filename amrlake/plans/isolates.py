@@ -47,19 +47,18 @@ def isolates_per_pair(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_isolates(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per pair: exact records and a HyperLogLog++ estimate of distinct isolates.
+def approx_distinct_isolates(records: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Per pair: exact records and a HyperLogLog estimate of distinct isolates.
 
-    With ``rsd=0.01`` the sketch has 2^14 registers (about 10 KB per group and
-    task), a standard error under 1%, and small groups are counted exactly by
-    the sketch's sparse mode.
+    With 2^14 registers the standard error is under 1%.  The sketch lists the values of small
+    groups one by one, so their counts are exact or nearly so, and takes little room there.
     """
     return (
         records.filter(F.col("genome_id").isNotNull())
         .groupBy(*PAIR)
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.approx_count_distinct("genome_id", rsd).cast("double").alias("isolates_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("genome_id", log2_registers)).cast("double").alias("isolates_approx"),
         )
     )
 

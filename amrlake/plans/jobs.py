@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amrlake import schemas
-from amrlake.operators import bounded_broadcast, conform_schema
+from amrlake.operators import conform_schema
 from amrlake.plans import quality, reports
 from amrlake.plans.enrichment import empty_metadata, enrich, latest_metadata, metadata_dimension
 from amrlake.plans.records import latest_versions, normalize_records
@@ -24,7 +24,7 @@ from amrlake.sources.export import read_tsv, write_tsv
 from amrlake.sources.keyed_fetch import fetch_by_keys
 from amrlake.sources.pages import crawl_summary, walk_pages
 from amrlake.sources.paged_api import download
-from amrlake.sources.snapshots import read_snapshots, snapshot_name, snapshot_rows, write_snapshots
+from amrlake.sources.snapshots import has_json_snapshots, read_json_snapshots, read_snapshots, snapshot_name, snapshot_rows, write_snapshots
 from amrlake.sources.storage import VersionedTable, has_data_files
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def run_download(
     download check (zeros included, plus ``Total``) over the stored snapshots.
     """
     records = download(spark, taxa, **options)
-    names = bounded_broadcast(pathogens.select(F.col("taxon_id").alias("requested_taxon"), "short_name"))
+    names = pathogens.select(F.col("taxon_id").alias("requested_taxon"), "short_name")
     rows = records.join(names, "requested_taxon", "inner").select(
         snapshot_name(F.col("short_name"), F.col("fetched_at")).alias("snapshot_file"), "fetched_at", "record"
     )
@@ -98,14 +98,16 @@ def run_load(
 ) -> LoadResult:
     """Rebuild the record table from raw snapshot rows and check it.
 
-    ``raw`` is a raw DataFrame or a snapshot folder.  With no snapshot files the
+    ``raw`` is a raw DataFrame or a folder of stored or JSON snapshots.  Without any rows the
     job fails before writing, so the previous table stays in place.  The table
     is replaced in full by a new version; the checks read that version back.
     """
     if isinstance(raw, str):
         if not has_data_files(spark, raw):
             raise FileNotFoundError(f"no snapshot files under {raw}; the record table is left unchanged")
-        raw = read_snapshots(spark, raw)
+        raw = read_json_snapshots(spark, raw) if has_json_snapshots(spark, raw) else read_snapshots(spark, raw)
+    if raw.isEmpty():
+        raise ValueError("there are no raw rows; the record table is left unchanged")
     source = latest_versions(raw) if latest_only else raw
     # Clustering each file by year and organism lets Parquet row-group statistics skip
     # data for the panels' year and organism filters.
@@ -225,24 +227,24 @@ def write_reports(spark: SparkSession, records: DataFrame, drug_panels: DataFram
     return result
 
 
+_SAMPLE_BUCKETS = 256
+
+
 def bootstrap_sample(raw: DataFrame, pathogens: DataFrame, cap: int = 5000) -> DataFrame:
     """The first ``cap`` laboratory records of each configured pathogen, by isolate id then record id.
 
     Records are each id's latest version; rows of other or NULL taxa are left
-    out.  The cap is a per-taxon top-k: Catalyst adds a partial
-    ``WindowGroupLimit`` before the shuffle when the cap is within
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, so at most ``cap`` rows
-    per taxon and task cross the network.
+    out.  The cap is applied to each of ``_SAMPLE_BUCKETS`` buckets of a taxon's records first, so
+    no task sorts all records of a taxon.
     """
     records = normalize_records(latest_versions(raw), pathogens).join(
         pathogens.select("taxon_id"), "taxon_id", "left_semi"
     )
-    order = Window.partitionBy("taxon_id").orderBy(F.asc_nulls_last("genome_id"), F.asc("record_id"))
-    return (
-        records.withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= cap)
-        .select(*schemas.RECORD_COLUMNS)
-    )
+    bucket = F.pmod(F.xxhash64("record_id"), F.lit(_SAMPLE_BUCKETS))
+    for group in (["taxon_id", bucket], ["taxon_id"]):
+        order = Window.partitionBy(*group).orderBy(F.asc_nulls_last("genome_id"), F.asc("record_id"))
+        records = records.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= cap)
+    return records.select(*schemas.RECORD_COLUMNS)
 
 
 def run_bootstrap(
@@ -260,13 +262,7 @@ def run_bootstrap(
     """
     table = VersionedTable(spark, table_root)
     if not table.exists():
-        key = "spark.sql.optimizer.windowGroupLimitThreshold"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, str(max(cap, int(previous))))
-        try:
-            table.write(bootstrap_sample(raw, pathogens, cap))
-        finally:
-            spark.conf.set(key, previous)
+        table.write(bootstrap_sample(raw, pathogens, cap))
     metadata = VersionedTable(spark, metadata_root)
     if not metadata.exists():
         metadata.write(empty_metadata(spark))

@@ -15,7 +15,6 @@ from amrlake.plans.enrichment import isolate_metadata_counts
 from amrlake.operators import (
     DEFAULT_SELECTION,
     Selection,
-    bounded_broadcast,
     filter_panel,
     min_support,
     ordered_concat,
@@ -153,7 +152,7 @@ def country_totals(counts: DataFrame) -> DataFrame:
 
 def region_countries(regions: DataFrame, region: str) -> DataFrame:
     """The exact country spellings of one region."""
-    return bounded_broadcast(
+    return (
         regions.filter(F.col("region") == F.lit(region))
         .select(F.col("country").alias("isolation_country"))
         .distinct()

@@ -24,7 +24,7 @@ from amrlake.functions import (
     snapshot_year,
     year_prefix,
 )
-from amrlake.operators import bounded_broadcast, top_k
+from amrlake.operators import top_k
 from amrlake.plans.enrichment import isolate_metadata_counts, record_keys
 from amrlake.plans.records import LAB_EVIDENCE, is_lab, label_organisms
 
@@ -251,7 +251,7 @@ def duplicate_snapshot_records(raw: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("snapshot_file").alias("files"),
             F.count(F.lit(1)).alias("rows"),
-            (F.count_distinct(content) > 1).alias("changed"),
+            (F.min(content) < F.max(content)).alias("changed"),
         )
         .filter(F.col("files") >= 2)
     )
@@ -265,7 +265,7 @@ def validate_raw_records(raw: DataFrame, pathogens: DataFrame) -> DataFrame:
     ``bad_taxon``, ``unknown_taxon``, ``bad_date`` and ``no_genome``.
     """
     looks_lab = F.lower(F.trim(F.col("evidence"))) == F.lit("laboratory method")
-    taxa = bounded_broadcast(pathogens.select(F.col("taxon_id").alias("_known_taxon")))
+    taxa = pathogens.select(F.col("taxon_id").alias("_known_taxon"))
     considered = raw.filter(looks_lab).withColumn("_taxon", lenient_long("taxon_id"))
     considered = considered.join(taxa, considered["_taxon"] == taxa["_known_taxon"], "left")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amrlake import schemas
-from amrlake.operators import bounded_broadcast, latest_by
+from amrlake.operators import latest_by
 from amrlake.sources.tables import Tables
 from amrlake.functions import (
     flatten_ids,
@@ -45,7 +45,7 @@ def label_organisms(df: DataFrame, pathogens: DataFrame, key: str = "taxon_id")
     its row count is proven small, so the record side is never shuffled on
     the few taxon values.
     """
-    names = bounded_broadcast(
+    names = (
         pathogens.select(F.col("taxon_id").alias("_label_taxon"), F.col("name").alias("_label_name"))
     )
     joined = df.join(names, df[key] == names["_label_taxon"], "left")

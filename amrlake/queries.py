@@ -19,7 +19,7 @@ from amrlake.plans.records import records_at
 from amrlake.session import run_folder
 from amrlake.sources import pages as page_ops
 from amrlake.sources.snapshots import read_snapshots
-from amrlake.sources.storage import VersionedTable
+from amrlake.sources.storage import VersionedTable, replace_table
 from amrlake.sources.tables import Tables
 
 
@@ -176,8 +176,9 @@ def fetch_genome_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_records(spark: SparkSession, root: str) -> DataFrame:
-    records = records_at(spark, root)
-    return jobs.define_enriched_view(records, latest_metadata(Tables(spark, root).genome_metadata)).view
+    """The enriched view over the stored metadata dimension."""
+    dimension = replace_table(spark, latest_metadata_at(spark, root), run_folder(spark, "metadata"))
+    return jobs.define_enriched_view(records_at(spark, root), dimension).view
 
 
 def enriched_view_without_metadata(spark: SparkSession, root: str) -> DataFrame:

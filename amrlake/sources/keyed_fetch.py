@@ -8,6 +8,7 @@ transport is any picklable object with ``fetch(ids, fields) -> list[dict]``;
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.parse
@@ -32,7 +33,20 @@ class HttpTransport:
         self.pause = pause
 
     def fetch(self, ids: Sequence[str], fields: Sequence[str]) -> list[dict]:
-        query = f"in(genome_id,({','.join(ids)}))&select({','.join(fields)})&limit({len(ids) + 10})"
+        """All rows of the ids.  An answer as long as its limit may be cut, so it is asked for again
+        in two halves, or with a higher limit for a single id."""
+        limit = len(ids) + 10
+        rows = self._request(ids, fields, limit)
+        while len(rows) >= limit:
+            if len(ids) > 1:
+                half = len(ids) // 2
+                return self.fetch(ids[:half], fields) + self.fetch(ids[half:], fields)
+            limit *= 10
+            rows = self._request(ids, fields, limit)
+        return rows
+
+    def _request(self, ids: Sequence[str], fields: Sequence[str], limit: int) -> list[dict]:
+        query = f"in(genome_id,({','.join(ids)}))&select({','.join(fields)})&limit({limit})"
         url = f"{self.base_url}?{urllib.parse.quote(query, safe='(),&=*')}"
         request = urllib.request.Request(url, headers={"accept": "application/json"})
         last_error: Exception | None = None
@@ -41,8 +55,11 @@ class HttpTransport:
                 with urllib.request.urlopen(request, timeout=self.timeout) as response:
                     data = json.loads(response.read().decode("utf-8"))
                 time.sleep(self.pause)
-                return data if isinstance(data, list) else list(data.get("data", []))
-            except (OSError, ValueError) as err:
+                rows = data.get("data") if isinstance(data, dict) else data
+                if not isinstance(rows, list):
+                    raise ValueError("the answer holds no list of rows")
+                return rows
+            except (OSError, ValueError, http.client.HTTPException) as err:
                 last_error = err
                 time.sleep(self.pause * (2**attempt))
         raise RuntimeError(f"metadata request failed after {self.retries} attempts") from last_error

@@ -22,6 +22,7 @@ A transport has ``fetch_page(taxon_id, cursor, page_size) -> (status, next_curso
 
 from __future__ import annotations
 
+import http.client
 import importlib
 import json
 import time
@@ -66,15 +67,13 @@ class HttpPageTransport:
 
 
 def _records(body: str) -> list:
-    try:
-        data = json.loads(body)
-    except ValueError:
-        return []
-    if isinstance(data, list):
-        return data
-    if isinstance(data, dict) and isinstance(data.get("data"), list):
-        return data["data"]
-    return []
+    """The records of a page body; an error when the body is cut off or reports a failure."""
+    data = json.loads(body)
+    if isinstance(data, dict):
+        data = data.get("data", [] if not data else None)
+    if not isinstance(data, list):
+        raise ValueError("the page holds no list of records")
+    return data
 
 
 def _text(value):
@@ -116,19 +115,23 @@ class PagedReader(DataSourceReader):
         taxon = partition.taxon_id
         cursor, previous, taken = START_CURSOR, None, set()
         while True:
-            status, next_cursor, body = None, None, ""
+            status, next_cursor, records, problem = None, None, None, None
             fetched_at = None
             for attempt in range(retries):
                 fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
-                status, next_cursor, body = transport.fetch_page(taxon, cursor, page_size)
-                if status == 200:
-                    break
+                try:
+                    status, next_cursor, body = transport.fetch_page(taxon, cursor, page_size)
+                    if status == 200:
+                        records = _records(body)
+                        break
+                    problem = f"status {status}"
+                except (OSError, ValueError, http.client.HTTPException) as err:
+                    problem = repr(err)
                 time.sleep(pause * (2**attempt))
-            if status != 200:
+            if records is None:
                 if on_error == "skip":
                     return
-                raise RuntimeError(f"taxon {taxon}: page at cursor {cursor!r} failed with status {status}")
-            records = _records(body)
+                raise RuntimeError(f"taxon {taxon}: page at cursor {cursor!r} failed: {problem}")
             if records:
                 taken.add(cursor)
             for position, record in enumerate(records):

@@ -98,7 +98,8 @@ def _stamped(df: DataFrame) -> DataFrame:
 
 
 def _first_seen_now() -> F.Column:
-    return F.col("_first_seen") == F.current_timestamp()
+    """Whether a key's rows all came in this batch: a later batch has another stamp, earlier or later."""
+    return F.col("_first_seen") == F.col("_last_seen")
 
 
 # Running counts per organism ------------------------------------------------
@@ -135,7 +136,7 @@ def stream_organism_counts(
     isolates = (
         _stamped(lab.filter(F.col("genome_id").isNotNull()))
         .groupBy("organism", "genome_id")
-        .agg(F.min("_seen_at").alias("_first_seen"))
+        .agg(F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen"))
         .withColumn("_new", _first_seen_now())
     )
 
@@ -284,6 +285,7 @@ def stream_dedup_records(
             F.min_by(F.struct("fetched_at", "snapshot_file", "is_lab", "value"), "fetched_at").alias("first"),
             F.count(F.lit(1)).alias("deliveries"),
             F.min("_seen_at").alias("_first_seen"),
+            F.max("_seen_at").alias("_last_seen"),
         )
         .withColumn("_new", _first_seen_now())
     )

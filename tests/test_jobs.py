@@ -111,3 +111,25 @@ def test_bootstrap_cap_truncates_like_brute_force(spark, sf_small):
         expected += [(taxon, r.record_id) for r in rows[:10]]
     assert got == sorted(expected)
     assert len(got) == 10 * len(by_taxon)
+
+
+def test_exported_text_is_read_back_unchanged(spark):
+    from amrlake.sources.export import write_tsv
+
+    # Made-up method names with outer spaces, quotes, tabs and line breaks.
+    names = ["Broth dilution", "Broth dilution ", ' "quoted" ', "two\nlines", "a\tb", "back\\slash\""]
+    path = run_folder(spark, "test-tsv")
+    write_tsv(spark.createDataFrame([(n,) for n in names], "name string").coalesce(1), path)
+    assert [r.name for r in read_tsv(spark, path).collect()] == names
+
+
+def test_load_refuses_an_empty_table(spark):
+    folder = run_folder(spark, "test-empty-load")
+    jobs.run_load(spark, raw(spark, [{"id": "1"}]), pathogens(spark), folder)
+    try:
+        jobs.run_load(spark, raw(spark, [{"id": "1"}]).limit(0), pathogens(spark), folder)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("expected the load to fail")
+    assert len(VersionedTable(spark, folder).versions()) == 1

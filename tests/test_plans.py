@@ -55,13 +55,7 @@ def test_year_selection_is_pushed_to_stored_records(spark, sf_small, tmp_path):
     assert "GreaterThanOrEqual(year_inserted,2000)" in text
 
 
-def test_lookup_is_broadcast_only_within_its_bound(spark):
-    from amrlake.operators import bounded_broadcast
-
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    joined_small = spark.range(100).withColumnRenamed("id", "k").join(bounded_broadcast(small, max_rows=10), "k")
-    joined_big = spark.range(100).withColumnRenamed("id", "k").join(bounded_broadcast(big, max_rows=10), "k")
-    assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" not in joined_big._jdf.queryExecution().analyzed().toString()
-    assert joined_small.count() == 5 and joined_big.count() == 100
+def test_small_lookups_are_broadcast_at_default_settings(spark, sf_small):
+    from amrlake.queries import organism_summary
+
+    assert "BroadcastHashJoin" in plan_text(organism_summary(spark, sf_small))
