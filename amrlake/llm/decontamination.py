@@ -1,11 +1,11 @@
 """Benchmark decontamination: find test passages in training text, edited copies included.
 
-The test items' five-word sequences are counted in the corpus.  Of each item, the rarer
-half become its seeds: sequences that are no more frequent than the item's median one.  The
-rule is relative, so an item that leaked into very many documents keeps its seeds.  Where a
-document holds a seed, the text around it is aligned with the item word by word
-(Smith-Waterman: a match counts 1, a replaced, missing or added word -1).  The best score
-divided by the item's length is the similarity; from ``MIN_SIMILARITY`` on it is a leak.
+The test items' five-word sequences are counted in the corpus.  Those in at most one of
+``RARE_ONE_IN`` documents are rare, and are the seeds that lead from a document to an item.  An
+item that leaked into very many documents has no rare sequences left, so two different
+sequences of an item count as a seed as well.  The text around a seed is aligned with the item
+word by word (Smith-Waterman: a match counts 1, a replaced, missing or added word -1).  The best
+score divided by the item's length is the similarity; from ``MIN_SIMILARITY`` on it is a leak.
 
 Every document is scanned whole where it lies: no document text is shuffled, and a passage
 shared by any number of documents makes no task longer.  Test items travel to the documents
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 5
+RARE_ONE_IN = 1000
 MIN_SIMILARITY = 0.6
 PASSAGE_WORDS = 200
 BLOCK_WORDS = 500_000
@@ -69,11 +70,9 @@ class Passages:
         self.sequence = np.concatenate([np.zeros(0, np.uint64), *found])
         self.passage = np.repeat(np.arange(len(parts)), [len(f) for f in found])
         self.offset = np.concatenate([np.zeros(0, int), *(np.arange(len(f)) for f in found)]).astype(int)
-        self._sort()
-
-    def _sort(self) -> None:
         order = np.argsort(self.sequence, kind="stable")
         self.sequence, self.passage, self.offset = self.sequence[order], self.passage[order], self.offset[order]
+        self.rare = np.ones(len(order), dtype=bool)
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         number = self.number.get
@@ -106,26 +105,29 @@ class Passages:
         _, low, _ = self._hits(self._numbers(_WORD.findall(text.lower()) if text else []))
         return self.sequence[np.unique(low)]
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep each passage's sequences that are no more frequent than its median one."""
+    def mark_rare(self, counts: dict[int, int], documents: int) -> None:
+        """Tell rare sequences from common ones.  Passages of one sequence have nothing else to go by."""
         frequency = np.array([counts.get(int(s), 0) for s in self.sequence])
-        keep = np.zeros(len(frequency), dtype=bool)
-        order = np.argsort(self.passage, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(self.passage[order])) + 1) if len(order) else []:
-            keep[own] = frequency[own] <= np.median(frequency[own])
-        self.sequence, self.passage, self.offset = self.sequence[keep], self.passage[keep], self.offset[keep]
+        short = np.array([len(w) == SEED_WORDS for w in self.words], dtype=bool)[self.passage]
+        self.rare = (frequency <= max(1, documents / RARE_ONE_IN)) | short
 
     def leaks(self, text: str | None) -> list[dict]:
         """Test items in a text: ``item_id``, ``similarity`` and the words from ``start`` to ``end``."""
         numbers = self._numbers(_WORD.findall(text.lower()) if text else [])
         at, low, high = self._hits(numbers)
         starts: dict[int, set[int]] = {}
+        seen: dict[int, set[int]] = {}
+        seeded = set()
         for position, first, last in zip(at.tolist(), low.tolist(), high.tolist()):
             for k in range(first, last):
-                starts.setdefault(int(self.passage[k]), set()).add(position - int(self.offset[k]))
+                passage = int(self.passage[k])
+                starts.setdefault(passage, set()).add(position - int(self.offset[k]))
+                seen.setdefault(passage, set()).add(first)
+                if self.rare[k] or len(seen[passage]) > 1:
+                    seeded.add(passage)
         best: dict[int, dict] = {}
-        for passage, found in starts.items():
-            item, item_id = self.words[passage], self.items[passage]
+        for passage in sorted(seeded):
+            item, item_id, found = self.words[passage], self.items[passage], starts[passage]
             for start, end in self._regions(sorted(found), len(item), len(numbers)):
                 region = numbers[start:end]
                 score, stop = align(region, item)
@@ -189,7 +191,7 @@ def leak_columns(documents: DataFrame, benchmark: DataFrame) -> list[Column]:
     found = []
     for items in _passage_blocks(benchmark):
         passages = Passages(items)
-        passages.keep_rare(_sequence_counts(documents, passages))
+        passages.mark_rare(_sequence_counts(documents, passages), documents.count())
         found.append(_leaks_in(F.col("text"), passages))
     return found
 

@@ -83,10 +83,11 @@ def _table(symbols: np.ndarray, width: int) -> np.ndarray:
     The next phrase starts with that symbol.  The last column pads blocks and counts nothing.
     """
     moves = suffix_automaton(symbols.tolist())
-    start = np.ones(width, dtype=np.int32)
+    after_unknown = len(moves)  # a symbol that occurs nowhere is a phrase of its own
+    start = np.full(width, 2 * after_unknown + 1, dtype=np.int32)
     for symbol, state in moves[0].items():
         start[symbol] = 2 * state + 1
-    table = np.tile(start, (len(moves), 1))
+    table = np.tile(start, (len(moves) + 1, 1))
     table[:, width - 1] = 0
     for state, following in enumerate(moves):
         if following:
