@@ -57,27 +57,39 @@ class ToxicityModel:
         return total
 
 
-Terms = set[tuple[int, str]]
+def _telling(positive: np.ndarray, unlabelled: np.ndarray, n: int, m: int) -> np.ndarray:
+    """How far terms are more frequent in ``n`` toxic than in ``m`` unlabelled texts, in units of chance."""
+    p, u = positive / n, unlabelled / m
+    return (p - u) / np.sqrt((p + u + 1 / n) / n)
 
 
-def _vocabulary(positive: list[Terms], unlabelled: list[Terms], size: int) -> list[tuple[int, str]]:
-    """Terms that toxic texts hold more often than chance explains, the most telling first."""
-    in_positive = Counter(t for doc in positive for t in doc)
-    in_unlabelled = Counter(t for doc in unlabelled for t in doc)
-    n, m = len(positive), len(unlabelled)
+def _shared_terms(texts: list[str], least: int = 3) -> list[tuple[int, str]]:
+    """Terms that at least ``least`` texts contain.
+
+    Most terms of a corpus are in one text only.  A first pass counts hashes, so that those never
+    fill the driver's memory; hashes that meet by chance are told apart by the second.
+    """
+    seen = np.zeros(1 << 22, dtype=np.int32)
+    place = len(seen) - 1
+    for text in texts:
+        np.add.at(seen, np.array([hash(t) & place for t in terms(text)], dtype=int), 1)
+    counts = Counter(t for text in texts for t in terms(text) if seen[hash(t) & place] >= least)
+    return sorted(t for t, k in counts.items() if k >= least)
 
-    def telling(term: tuple[int, str]) -> float:
-        p, u = in_positive[term] / n, in_unlabelled[term] / m
-        return (p - u) / ((p + u + 1 / n) / n) ** 0.5
 
-    frequent = [t for t, k in in_positive.items() if k >= 3 and telling(t) > 2.5]
-    return sorted(frequent, key=lambda t: (-telling(t), t))[:size]
+class _TermTable:
+    """The known terms of many texts, as numbers one after another with the text each is from."""
 
+    def __init__(self, texts: list[str], number: dict[tuple[int, str], int]):
+        found = [np.array(sorted(number[t] for t in number.keys() & terms(x)), dtype=np.int32) for x in texts]
+        self.texts = len(texts)
+        self.term = np.concatenate(found)
+        self.text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(f) for f in found])
 
-def _rows(docs: list[Terms], index: dict[tuple[int, str], int]) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers of all texts one after another, and the text each belongs to."""
-    found = [[index[t] for t in sorted(index.keys() & doc)] for doc in docs]
-    return np.array([i for f in found for i in f], dtype=int), np.repeat(np.arange(len(docs)), [len(f) for f in found])
+    def keep(self, new_number: np.ndarray) -> None:
+        """Renumber terms; those with a negative new number go."""
+        term = new_number[self.term]
+        self.term, self.text = term[term >= 0], self.text[term >= 0]
 
 
 def fit(
@@ -86,11 +98,20 @@ def fit(
     """Minimise the non-negative risk by gradient steps (Adam) over all sampled rows."""
     if not positive or not unlabelled:
         return None
-    docs_p, docs_u = [terms(t) for t in positive], [terms(t) for t in unlabelled]
-    names = _vocabulary(docs_p, docs_u, vocabulary)
-    index = {t: i for i, t in enumerate(names)}
-    (ip, rp), (iu, ru) = _rows(docs_p, index), _rows(docs_u, index)
-    n, m, d = len(docs_p), len(docs_u), len(names)
+    frequent = _shared_terms(positive)
+    number = {t: i for i, t in enumerate(frequent)}
+    toxic, mixed = _TermTable(positive, number), _TermTable(unlabelled, number)
+    n, m = toxic.texts, mixed.texts
+    counts = (np.bincount(t.term, minlength=len(frequent)) for t in (toxic, mixed))
+    telling = _telling(*counts, n, m)
+    chosen = np.argsort(-telling, kind="stable")[:vocabulary]
+    chosen = chosen[telling[chosen] > 2.5]
+    d = len(chosen)
+    new_number = np.full(len(frequent), -1)
+    new_number[chosen] = np.arange(d)
+    toxic.keep(new_number)
+    mixed.keep(new_number)
+    ip, rp, iu, ru = toxic.term, toxic.text, mixed.term, mixed.text
     w, first, second = np.zeros(d + 1), np.zeros(d + 1), np.zeros(d + 1)
     w[d] = np.log(prior / (1 - prior))
 
@@ -110,7 +131,10 @@ def fit(
         slope[:d] += l2 * w[:d]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         w -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    weights = {k: {t: float(w[i]) for (n, t), i in index.items() if n == k} for k in (0, *STEMS)}
+    weights: dict[int, dict[str, float]] = {k: {} for k in (0, *STEMS)}
+    for i, term in enumerate(chosen):
+        length, letters = frequent[term]
+        weights[length][letters] = float(w[i])
     return ToxicityModel(weights, float(w[d]))
 
 
