@@ -89,12 +89,15 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_headers(pages: DataFrame) -> DataFrame:
-    """The small per-page facts a walk needs; the body is reduced to its record count."""
+    """The small per-page facts a walk needs.
+
+    Records are counted before repeated pages are removed, so no body is shuffled.
+    """
     body = F.col("body")
     n = F.when(_is_array_body(body), F.json_array_length(body)).otherwise(
         F.json_array_length(F.get_json_object(body, "$.data"))
     )
-    return distinct_pages(pages).select(
+    headers = pages.select(
         "crawl_id",
         "taxon_id",
         "cursor",
@@ -102,6 +105,7 @@ def page_headers(pages: DataFrame) -> DataFrame:
         "next_cursor",
         F.coalesce(n, F.lit(0)).cast("long").alias("n_records"),
     )
+    return distinct_pages(headers)
 
 
 def stop_reason(
@@ -191,7 +195,7 @@ def taken_pages(pages: DataFrame, walk: DataFrame | None = None) -> DataFrame:
     """The distinct pages whose records a walk takes, bodies included."""
     walk = walk_pages(pages) if walk is None else walk
     taken = walk.filter(F.col("taken")).select("crawl_id", "cursor", "step")
-    return distinct_pages(pages).join(taken, ["crawl_id", "cursor"], "inner")
+    return distinct_pages(pages.join(taken, ["crawl_id", "cursor"], "inner"))
 
 
 def configured_crawls(df: DataFrame, pathogens: DataFrame) -> DataFrame:

@@ -41,6 +41,14 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``, by name; none when it does not exist."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().toString() for status in fs.listStatus(hpath) if status.isDirectory())
+
+
 class VersionedTable:
     """A Parquet table whose replacements are new versions under one root folder."""
 

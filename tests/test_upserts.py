@@ -42,10 +42,26 @@ def test_remerging_and_replaying_change_nothing(spark):
     folder = run_folder(spark, "test-upsert")
     upserts.upsert_records(spark, rows(spark), pathogens(spark), folder)
     before = values(upserts.stored_records(spark, pathogens(spark), folder))
-    upserts.merge_snapshot_day(spark, rows(spark), "20240205", folder)
-    upserts.merge_snapshot_day(spark, rows(spark), "20240108", folder)
+    upserts.merge_snapshot_day(spark, rows(spark), "20240205", [DAY2], folder)
+    upserts.merge_snapshot_day(spark, rows(spark), "20240108", [DAY1], folder)
+    assert values(upserts.stored_records(spark, pathogens(spark), folder)) == before
+
+
+def test_merging_a_day_writes_that_day_only(spark):
+    folder = run_folder(spark, "test-upsert")
+    upserts.upsert_records(spark, rows(spark), pathogens(spark), folder)
+    written = upserts.merge_snapshot_day(spark, rows(spark), "20240205", [DAY2], folder)
+    assert {r.snapshot_file for r in spark.read.parquet(written).collect()} == {DAY2}
+    versions = {day: len(VersionedTable(spark, f"{folder}/day={day}").versions()) for day in ("20240108", "20240205")}
+    assert versions == {"20240108": 1, "20240205": 2}
+
+
+def test_a_part_of_a_day_keeps_the_rest_of_it(spark):
+    folder = run_folder(spark, "test-upsert")
+    upserts.upsert_records(spark, rows(spark), pathogens(spark), folder)
+    before = values(upserts.stored_records(spark, pathogens(spark), folder))
+    upserts.merge_snapshot_day(spark, rows(spark).where("id = 'a'"), "20240205", [DAY2], folder)
     assert values(upserts.stored_records(spark, pathogens(spark), folder)) == before
-    assert len(VersionedTable(spark, folder).versions()) == 4
 
 
 def test_metadata_latest_fetch_wins_even_with_null(spark):
