@@ -3,6 +3,8 @@
     python -m amrlake list
     python -m amrlake query organism_summary --root /data/amr --show 20
     python -m amrlake query mic50_mic90 --root /data/amr --out /data/reports/mic50_mic90
+    python -m amrlake query records_over_time --root /data/amr --stored /warehouse/amr_records \\
+        --organism "Klebsiella pneumoniae" --years 2015 2024
     python -m amrlake refresh --root /data/amr
 
 Results are shown, or written as Parquet with ``--out``.  Set
@@ -17,6 +19,7 @@ import inspect
 import sys
 
 from amrlake import queries
+from amrlake.operators.core import DEFAULT_YEARS, Selection
 from amrlake.session import build_session
 
 
@@ -24,10 +27,19 @@ def query_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(queries, inspect.isfunction)
-        if fn.__module__ == queries.__name__ and not name.endswith("_at")
+        if fn.__module__ == queries.__name__ and not name.endswith("_at") and not name.startswith("_")
     )
 
 
+def query_options(args: argparse.Namespace) -> dict:
+    """The stored table and the selection, as far as they are given."""
+    options = {"stored": args.stored} if args.stored else {}
+    if args.organism or args.years:
+        organisms = tuple(args.organism) if args.organism else None
+        options["selection"] = Selection(organisms, tuple(args.years or DEFAULT_YEARS))
+    return options
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="amrlake", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -37,6 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--root", required=True, help="folder holding the source tables")
     run.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     run.add_argument("--show", type=int, default=20, help="rows to show")
+    run.add_argument("--stored", help="folder of a stored record table to read instead of the raw table")
+    run.add_argument("--organism", action="append", help="organism of a dashboard panel; may be repeated")
+    run.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="years of a dashboard panel")
     refresh = sub.add_parser("refresh", help="download replay, load, metadata, enrichment and reports")
     refresh.add_argument("--root", required=True)
     args = parser.parse_args(argv)
@@ -44,11 +59,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(query_names()))
         return 0
+    if args.command == "query":
+        options = query_options(args)
+        unknown = options.keys() - inspect.signature(getattr(queries, args.name)).parameters
+        if unknown:
+            parser.error(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     spark = build_session()
     if args.command == "refresh":
         queries.refresh_all(spark, args.root).show(truncate=False)
         return 0
-    result = getattr(queries, args.name)(spark, args.root)
+    result = getattr(queries, args.name)(spark, args.root, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

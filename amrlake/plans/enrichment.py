@@ -2,7 +2,7 @@
 
 Metadata is fetched per isolate and may be fetched again later; the dimension
 keeps each isolate's latest fetch, so the left join never multiplies records.
-The join is planned by Spark: a broadcast hash join while the dimension's size
+The join is planned by Spark: a broadcast hash join while the dimension's
 size is under ``spark.sql.autoBroadcastJoinThreshold``, otherwise a sort-merge
 join.  Store the dimension before joining it: only then do both sides get an
 exchange of their own, and AQE can split the partition of a reference strain
@@ -54,15 +54,6 @@ def enrich(records: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_latest(records: DataFrame, metadata: DataFrame) -> DataFrame:
-    """:func:`enrich` against the latest fetch of every isolate.
-
-    Restricting the dimension to isolates with records first would not change
-    a left join's result, so the semi-join is skipped here.
-    """
-    return enrich(records, latest_metadata(metadata))
-
-
 def isolate_metadata_counts(
     records: DataFrame,
     dimension: DataFrame,

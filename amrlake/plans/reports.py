@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from amrlake.functions import round_half_away
 from amrlake.operators import filter_panel, min_support, top_k, top_n_per_group
-from amrlake.plans.records import records_at
-from amrlake.sources.tables import Tables
 
 # File names of the exported reports, in run order.
 REPORT_NAMES = (
@@ -133,27 +131,3 @@ def all_reports(records: DataFrame, drug_panels: DataFrame) -> dict[str, DataFra
         "q5_typing_methods": typing_method_breakdown(records),
         "q6_key_clinical_pairs_mic": key_pair_mic_summary(records, drug_panels),
     }
-
-
-def organism_summary_at(spark, root: str) -> DataFrame:
-    return organism_summary(records_at(spark, root))
-
-
-def top_antibiotics_per_organism_at(spark, root: str) -> DataFrame:
-    return top_antibiotics_per_organism(records_at(spark, root))
-
-
-def top_pair_mic_summary_at(spark, root: str) -> DataFrame:
-    return top_pair_mic_summary(records_at(spark, root))
-
-
-def yearly_coverage_at(spark, root: str) -> DataFrame:
-    return yearly_coverage(records_at(spark, root))
-
-
-def typing_method_breakdown_at(spark, root: str) -> DataFrame:
-    return typing_method_breakdown(records_at(spark, root))
-
-
-def key_pair_mic_summary_at(spark, root: str) -> DataFrame:
-    return key_pair_mic_summary(records_at(spark, root), Tables(spark, root).drug_panels)

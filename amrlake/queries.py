@@ -6,6 +6,10 @@ Each function takes a SparkSession and the folder holding the source tables
 query's documented columns.  Queries that store tables write them under a
 fresh folder of the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
 and return what they stored, read back.
+
+Most functions also take ``stored``, the folder of a record table that a load has written
+(see :func:`amrlake.plans.jobs.run_load`).  They then read that table instead of deriving the
+records from the raw table again.  The dashboard panels take a ``selection`` of organisms and years.
 """
 
 from __future__ import annotations
@@ -13,19 +17,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amrlake.operators import DEFAULT_SELECTION, Selection, union_all
 from amrlake.plans import geography, isolates, jobs, mic, panels, quality, reports, upserts
-from amrlake.plans.enrichment import enrich_with_latest, latest_metadata, metadata_dimension
+from amrlake.plans.enrichment import latest_metadata, metadata_dimension
 from amrlake.plans.records import records_at
 from amrlake.session import run_folder
 from amrlake.sources import pages as page_ops
 from amrlake.sources.snapshots import read_snapshots
-from amrlake.sources.storage import VersionedTable, replace_table
+from amrlake.sources.storage import VersionedTable, read_stored, replace_table
 from amrlake.sources.tables import Tables
 
 
-def enriched_at(spark: SparkSession, root: str) -> DataFrame:
-    """Records left-joined to each isolate's latest metadata."""
-    return enrich_with_latest(records_at(spark, root), Tables(spark, root).genome_metadata)
+def _records(spark: SparkSession, root: str, stored: str | None) -> DataFrame:
+    """The records of a stored table, or else derived from the raw table."""
+    return read_stored(spark, stored) if stored else records_at(spark, root)
 
 
 def dimension_at(spark: SparkSession, root: str) -> DataFrame:
@@ -80,28 +85,28 @@ def upsert_genome_metadata(spark: SparkSession, root: str) -> DataFrame:
 # Reports -----------------------------------------------------------------------
 
 
-def organism_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.organism_summary(records_at(spark, root))
+def organism_summary(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return reports.organism_summary(_records(spark, root, stored))
 
 
-def top_antibiotics_per_organism(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_antibiotics_per_organism(records_at(spark, root))
+def top_antibiotics_per_organism(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return reports.top_antibiotics_per_organism(_records(spark, root, stored))
 
 
-def top_pair_mic_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_pair_mic_summary(records_at(spark, root))
+def top_pair_mic_summary(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return reports.top_pair_mic_summary(_records(spark, root, stored))
 
 
-def yearly_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_coverage(records_at(spark, root))
+def yearly_coverage(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return reports.yearly_coverage(_records(spark, root, stored))
 
 
-def typing_method_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return reports.typing_method_breakdown(records_at(spark, root))
+def typing_method_breakdown(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return reports.typing_method_breakdown(_records(spark, root, stored))
 
 
-def key_pair_mic_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.key_pair_mic_summary(records_at(spark, root), Tables(spark, root).drug_panels)
+def key_pair_mic_summary(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return reports.key_pair_mic_summary(_records(spark, root, stored), Tables(spark, root).drug_panels)
 
 
 def write_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -115,52 +120,76 @@ def write_reports(spark: SparkSession, root: str) -> DataFrame:
 # Dashboard panels ----------------------------------------------------------------
 
 
-def organism_options(spark: SparkSession, root: str) -> DataFrame:
-    return panels.organism_options(records_at(spark, root))
+def organism_options(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return panels.organism_options(_records(spark, root, stored))
 
 
-def year_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return panels.year_bounds(records_at(spark, root))
+def year_bounds(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return panels.year_bounds(_records(spark, root, stored))
 
 
-def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return panels.headline_metrics(records_at(spark, root))
+def headline_metrics(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    return panels.headline_metrics(_records(spark, root, stored), selection=selection)
 
 
-def records_by_organism(spark: SparkSession, root: str) -> DataFrame:
-    return panels.records_by_organism(records_at(spark, root))
+def records_by_organism(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    return panels.records_by_organism(_records(spark, root, stored), selection=selection)
 
 
-def records_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return panels.records_over_time(records_at(spark, root))
+def records_over_time(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    return panels.records_over_time(_records(spark, root, stored), selection=selection)
 
 
-def median_mic_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return panels.median_mic_pairs(records_at(spark, root), Tables(spark, root).drug_panels)
+def median_mic_pairs(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    return panels.median_mic_pairs(_records(spark, root, stored), Tables(spark, root).drug_panels, selection=selection)
 
 
-def median_mic_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return panels.median_mic_matrix(median_mic_pairs(spark, root))
+def median_mic_matrix(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    return panels.median_mic_matrix(median_mic_pairs(spark, root, stored, selection))
 
 
-def top_antibiotics_for_organism(spark: SparkSession, root: str) -> DataFrame:
-    return panels.top_antibiotics_for_organism(records_at(spark, root))
+def top_antibiotics_for_organism(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    """The most tested antibiotics of the selection's first organism, or of the first one there is."""
+    organism = selection.organisms[0] if selection.organisms else None
+    return panels.top_antibiotics_for_organism(_records(spark, root, stored), organism, selection.years)
 
 
-def country_organism_counts(spark: SparkSession, root: str) -> DataFrame:
-    return panels.country_organism_counts(records_at(spark, root), latest_metadata_at(spark, root))
+def country_organism_counts(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    return panels.country_organism_counts(_records(spark, root, stored), latest_metadata_at(spark, root), selection)
 
 
-def country_totals(spark: SparkSession, root: str) -> DataFrame:
-    return panels.country_totals(country_organism_counts(spark, root))
+def country_totals(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    return panels.country_totals(country_organism_counts(spark, root, stored, selection))
 
 
-def region_spotlight(spark: SparkSession, root: str) -> DataFrame:
-    return panels.region_spotlight(records_at(spark, root), latest_metadata_at(spark, root), Tables(spark, root).regions)
+def region_spotlight(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    records, regions = _records(spark, root, stored), Tables(spark, root).regions
+    return panels.region_spotlight(records, latest_metadata_at(spark, root), regions, selection)
 
 
-def region_share(spark: SparkSession, root: str) -> DataFrame:
-    return panels.region_share(records_at(spark, root), latest_metadata_at(spark, root), Tables(spark, root).regions)
+def region_share(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    records, regions = _records(spark, root, stored), Tables(spark, root).regions
+    return panels.region_share(records, latest_metadata_at(spark, root), regions, selection)
 
 
 # Enrichment ------------------------------------------------------------------------
@@ -175,10 +204,10 @@ def fetch_genome_metadata(spark: SparkSession, root: str) -> DataFrame:
     return result.dimension
 
 
-def enrich_records(spark: SparkSession, root: str) -> DataFrame:
+def enrich_records(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """The enriched view over the stored metadata dimension."""
     dimension = replace_table(spark, latest_metadata_at(spark, root), run_folder(spark, "metadata"))
-    return jobs.define_enriched_view(records_at(spark, root), dimension).view
+    return jobs.define_enriched_view(_records(spark, root, stored), dimension).view
 
 
 def enriched_view_without_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -188,8 +217,8 @@ def enriched_view_without_metadata(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ensure_enriched_view(spark, records_at(spark, root), f"{folder}/metadata", name=view)
 
 
-def enrichment_plan(spark: SparkSession, root: str) -> DataFrame:
-    return quality.enrichment_plan(records_at(spark, root))
+def enrichment_plan(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return quality.enrichment_plan(_records(spark, root, stored))
 
 
 def metadata_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -200,12 +229,12 @@ def top_metadata_countries(spark: SparkSession, root: str) -> DataFrame:
     return quality.top_metadata_countries(dimension_at(spark, root))
 
 
-def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return quality.enrichment_coverage(records_at(spark, root), latest_metadata_at(spark, root))
+def enrichment_coverage(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return quality.enrichment_coverage(_records(spark, root, stored), latest_metadata_at(spark, root))
 
 
-def top_record_countries(spark: SparkSession, root: str) -> DataFrame:
-    return quality.top_record_countries(records_at(spark, root), latest_metadata_at(spark, root))
+def top_record_countries(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return quality.top_record_countries(_records(spark, root, stored), latest_metadata_at(spark, root))
 
 
 # Data quality ------------------------------------------------------------------------
@@ -220,8 +249,8 @@ def file_yield(spark: SparkSession, root: str) -> DataFrame:
     return quality.file_yield(Tables(spark, root).amr_raw)
 
 
-def null_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.null_profile(records_at(spark, root))
+def null_profile(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return quality.null_profile(_records(spark, root, stored))
 
 
 def metadata_null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -236,12 +265,12 @@ def metadata_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.metadata_duplicate_keys(Tables(spark, root).genome_metadata)
 
 
-def records_without_metadata(spark: SparkSession, root: str) -> DataFrame:
-    return quality.records_without_metadata(records_at(spark, root), Tables(spark, root).genome_metadata)
+def records_without_metadata(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return quality.records_without_metadata(_records(spark, root, stored), Tables(spark, root).genome_metadata)
 
 
-def metadata_without_records(spark: SparkSession, root: str) -> DataFrame:
-    return quality.metadata_without_records(Tables(spark, root).genome_metadata, records_at(spark, root))
+def metadata_without_records(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return quality.metadata_without_records(Tables(spark, root).genome_metadata, _records(spark, root, stored))
 
 
 def evidence_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -279,32 +308,32 @@ def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
 # MIC statistics ----------------------------------------------------------------------
 
 
-def mic_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return mic.mic_distribution(records_at(spark, root))
+def mic_distribution(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return mic.mic_distribution(_records(spark, root, stored))
 
 
-def mic50_mic90(spark: SparkSession, root: str) -> DataFrame:
-    return mic.mic50_mic90(records_at(spark, root))
+def mic50_mic90(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return mic.mic50_mic90(_records(spark, root, stored))
 
 
-def yearly_median_mic(spark: SparkSession, root: str) -> DataFrame:
-    return mic.yearly_median_mic(records_at(spark, root))
+def yearly_median_mic(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return mic.yearly_median_mic(_records(spark, root, stored))
 
 
-def method_mic_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return mic.method_mic_comparison(records_at(spark, root))
+def method_mic_comparison(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return mic.method_mic_comparison(_records(spark, root, stored))
 
 
-def measurement_qualifiers(spark: SparkSession, root: str) -> DataFrame:
-    return mic.measurement_qualifiers(records_at(spark, root))
+def measurement_qualifiers(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return mic.measurement_qualifiers(_records(spark, root, stored))
 
 
-def isolate_mic_profile(spark: SparkSession, root: str) -> DataFrame:
-    return mic.isolate_mic_profile(records_at(spark, root))
+def isolate_mic_profile(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return mic.isolate_mic_profile(_records(spark, root, stored))
 
 
-def isolate_panel_completeness(spark: SparkSession, root: str) -> DataFrame:
-    return mic.isolate_panel_completeness(records_at(spark, root), Tables(spark, root).drug_panels)
+def isolate_panel_completeness(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return mic.isolate_panel_completeness(_records(spark, root, stored), Tables(spark, root).drug_panels)
 
 
 def computational_vs_lab_agreement(spark: SparkSession, root: str) -> DataFrame:
@@ -312,72 +341,72 @@ def computational_vs_lab_agreement(spark: SparkSession, root: str) -> DataFrame:
     return mic.computational_vs_lab_agreement(tables.amr_raw, tables.pathogens)
 
 
-def approx_mic_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return mic.approx_mic_quantiles(records_at(spark, root))
+def approx_mic_quantiles(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return mic.approx_mic_quantiles(_records(spark, root, stored))
 
 
 # Isolates ------------------------------------------------------------------------------
 
 
-def records_per_isolate(spark: SparkSession, root: str) -> DataFrame:
-    return isolates.records_per_isolate(records_at(spark, root))
+def records_per_isolate(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return isolates.records_per_isolate(_records(spark, root, stored))
 
 
-def isolates_per_pair(spark: SparkSession, root: str) -> DataFrame:
-    return isolates.isolates_per_pair(records_at(spark, root))
+def isolates_per_pair(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return isolates.isolates_per_pair(_records(spark, root, stored))
 
 
-def approx_distinct_isolates(spark: SparkSession, root: str) -> DataFrame:
-    return isolates.approx_distinct_isolates(records_at(spark, root))
+def approx_distinct_isolates(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return isolates.approx_distinct_isolates(_records(spark, root, stored))
 
 
-def approx_top_antibiotics(spark: SparkSession, root: str) -> DataFrame:
-    return isolates.approx_top_antibiotics(records_at(spark, root))
+def approx_top_antibiotics(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return isolates.approx_top_antibiotics(_records(spark, root, stored))
 
 
-def drug_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    return isolates.drug_cooccurrence(records_at(spark, root))
+def drug_cooccurrence(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return isolates.drug_cooccurrence(_records(spark, root, stored))
 
 
-def new_isolates_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return isolates.new_isolates_per_year(records_at(spark, root))
+def new_isolates_per_year(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return isolates.new_isolates_per_year(_records(spark, root, stored))
 
 
-def publication_counts(spark: SparkSession, root: str) -> DataFrame:
-    return isolates.publication_counts(records_at(spark, root))
+def publication_counts(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return isolates.publication_counts(_records(spark, root, stored))
 
 
-def coverage_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return isolates.coverage_rollup(records_at(spark, root))
+def coverage_rollup(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return isolates.coverage_rollup(_records(spark, root, stored))
 
 
 # Geography -------------------------------------------------------------------------------
 
 
-def country_year_counts(spark: SparkSession, root: str) -> DataFrame:
-    return geography.country_year_counts(records_at(spark, root), latest_metadata_at(spark, root))
+def country_year_counts(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return geography.country_year_counts(_records(spark, root, stored), latest_metadata_at(spark, root))
 
 
-def host_group_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return geography.host_group_breakdown(records_at(spark, root), latest_metadata_at(spark, root))
+def host_group_breakdown(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return geography.host_group_breakdown(_records(spark, root, stored), latest_metadata_at(spark, root))
 
 
-def collection_to_insert_lag(spark: SparkSession, root: str) -> DataFrame:
-    return geography.collection_to_insert_lag(records_at(spark, root), latest_metadata_at(spark, root))
+def collection_to_insert_lag(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return geography.collection_to_insert_lag(_records(spark, root, stored), latest_metadata_at(spark, root))
 
 
-def country_canonical_counts(spark: SparkSession, root: str) -> DataFrame:
-    return geography.country_canonical_counts(records_at(spark, root), latest_metadata_at(spark, root))
+def country_canonical_counts(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return geography.country_canonical_counts(_records(spark, root, stored), latest_metadata_at(spark, root))
 
 
-def panel_gap_report(spark: SparkSession, root: str) -> DataFrame:
+def panel_gap_report(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     return geography.panel_gap_report(
-        records_at(spark, root), latest_metadata_at(spark, root), Tables(spark, root).drug_panels
+        _records(spark, root, stored), latest_metadata_at(spark, root), Tables(spark, root).drug_panels
     )
 
 
-def antibiotic_coverage_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return geography.antibiotic_coverage_by_country(records_at(spark, root), latest_metadata_at(spark, root))
+def antibiotic_coverage_by_country(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return geography.antibiotic_coverage_by_country(_records(spark, root, stored), latest_metadata_at(spark, root))
 
 
 # Recorded downloads --------------------------------------------------------------------------
@@ -410,26 +439,44 @@ def ingest_api_pages(spark: SparkSession, root: str) -> DataFrame:
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     """Download replay, load, metadata build, enrichment and the six reports, in order.
 
-    Returns one row per stored output with its row count.
+    Returns one row per stored output with its row count and folder.  The checks that each stage
+    reports (download totals, file yields, empty fields, country coverage) are outputs too, named
+    ``check_...``.
     """
     tables = Tables(spark, root)
     folder = run_folder(spark, "refresh")
-    jobs.run_ingest(spark, tables.api_pages, tables.pathogens, f"{folder}/snapshots", f"{folder}/work")
+    ingested = jobs.run_ingest(spark, tables.api_pages, tables.pathogens, f"{folder}/snapshots", f"{folder}/work")
     loaded = jobs.run_load(spark, f"{folder}/snapshots", tables.pathogens, f"{folder}/records")
     metadata, enriched = jobs.run_enrich(spark, loaded.records, f"{folder}/metadata", fetched=tables.genome_metadata)
     exported = jobs.write_reports(spark, loaded.records, tables.drug_panels, f"{folder}/reports")
-
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
+    checks = {
+        "crawls": ingested.crawls,
+        "ingest_summary": ingested.per_pathogen,
+        "file_yield": loaded.file_yield,
+        "null_profile": loaded.null_profile,
+        "load_check": loaded.load_check,
+        "enrichment_plan": metadata.plan,
+        "metadata_coverage": metadata.coverage,
+        "top_metadata_countries": metadata.top_countries,
+        "enrichment_coverage": enriched.coverage,
+        "top_record_countries": enriched.top_countries,
+    }
+
+    def output(name: str, df: DataFrame, path: str | None) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("output"), "rows", F.lit(path).cast("string").alias("folder")
+        )
 
     outputs = [
-        stage("snapshot_rows", read_snapshots(spark, f"{folder}/snapshots")),
-        stage("records", loaded.records),
-        stage("genome_metadata", metadata.dimension),
-        stage("amr_enriched", enriched.view),
-        exported.select(F.col("report").alias("output"), "rows"),
+        output("snapshot_rows", read_snapshots(spark, f"{folder}/snapshots"), f"{folder}/snapshots"),
+        output("records", loaded.records, f"{folder}/records"),
+        output("genome_metadata", metadata.dimension, f"{folder}/metadata"),
+        output("amr_enriched", enriched.view, None),
+        exported.select(
+            F.col("report").alias("output"), "rows", F.concat(F.lit(f"{folder}/reports/"), "report").alias("folder")
+        ),
     ]
-    result = outputs[0]
-    for frame in outputs[1:]:
-        result = result.unionByName(frame)
-    return result
+    for name, check in checks.items():
+        path = f"{folder}/checks/{name}"
+        outputs.append(output(f"check_{name}", replace_table(spark, check, path), path))
+    return union_all(*outputs)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import json
 import os
+from types import SimpleNamespace
 
 import pytest
 
+from amrlake import __main__ as command_line
+from amrlake import queries
+from amrlake.operators import Selection
 from amrlake.plans import jobs
+from amrlake.plans.reports import REPORT_NAMES
 from amrlake.schemas import DRUG_PANELS
 from amrlake.session import run_folder
 from amrlake.sources.export import read_tsv
 from amrlake.sources.snapshots import read_snapshots
-from amrlake.sources.storage import VersionedTable
+from amrlake.sources.storage import VersionedTable, read_stored
 from builders import pages, pathogens, raw, records
 
 
@@ -133,3 +138,32 @@ def test_load_refuses_an_empty_table(spark):
     else:
         raise AssertionError("expected the load to fail")
     assert len(VersionedTable(spark, folder).versions()) == 1
+
+
+def test_refresh_stores_every_output_and_check(spark, sf_small):
+    outputs = {r.output: r for r in queries.refresh_all(spark, sf_small).collect()}
+    assert outputs["records"].rows == outputs["amr_enriched"].rows > 0
+    assert outputs["snapshot_rows"].rows > outputs["records"].rows
+    assert {name for name in outputs if name.startswith("q")} == set(REPORT_NAMES)
+    totals = read_stored(spark, outputs["check_ingest_summary"].folder).where("name = 'Total'").first()
+    assert totals.records == outputs["snapshot_rows"].rows
+    all_files = read_stored(spark, outputs["check_file_yield"].folder).where("snapshot_file is null").first()
+    assert all_files.lab_records == outputs["records"].rows
+
+
+def test_command_line_passes_the_stored_table_and_selection_on(monkeypatch, capsys):
+    seen = {}
+
+    def panel(spark, root, stored=None, selection=None):
+        seen.update(root=root, stored=stored, selection=selection)
+        return SimpleNamespace(show=lambda *_, **__: None)
+
+    monkeypatch.setattr(command_line, "build_session", lambda: None)
+    monkeypatch.setattr(command_line.queries, "records_over_time", panel)
+    monkeypatch.setattr(command_line, "query_names", lambda: ["records_over_time", "file_yield"])
+    options = ["--stored", "/records", "--organism", "A b", "--organism", "C d", "--years", "2015", "2020"]
+    command_line.main(["query", "records_over_time", "--root", "/data", *options])
+    assert seen == {"root": "/data", "stored": "/records", "selection": Selection(("A b", "C d"), (2015, 2020))}
+    with pytest.raises(SystemExit):
+        command_line.main(["query", "file_yield", "--root", "/data", "--stored", "/records"])
+    assert "file_yield takes no stored" in capsys.readouterr().err

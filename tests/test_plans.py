@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from amrlake import queries
+from amrlake.operators import Selection
+from amrlake.plans.records import records_at
+from amrlake.sources.storage import replace_table
 
 
 def plan_text(df) -> str:
@@ -47,7 +50,6 @@ def test_country_filter_turns_the_view_join_inner(spark, sf_small):
 
 def test_year_selection_is_pushed_to_stored_records(spark, sf_small, tmp_path):
     from amrlake.plans import panels
-    from amrlake.plans.records import records_at
 
     path = str(tmp_path / "records")
     records_at(spark, sf_small).write.parquet(path)
@@ -59,3 +61,20 @@ def test_small_lookups_are_broadcast_at_default_settings(spark, sf_small):
     from amrlake.queries import organism_summary
 
     assert "BroadcastHashJoin" in plan_text(organism_summary(spark, sf_small))
+
+
+def test_page_bodies_stay_out_of_the_shuffle(spark, sf_small):
+    text = plan_text(queries.crawl_page_audit(spark, sf_small))
+    assert text.rindex("Exchange hashpartitioning") < text.index("body#")
+
+
+def test_selected_years_reach_the_scan_of_a_stored_table(spark, sf_small, tmp_path):
+    stored = str(tmp_path / "records")
+    replace_table(spark, records_at(spark, sf_small), stored)
+    selection = Selection(organisms=("Klebsiella pneumoniae",), years=(2015, 2020))
+    picked = queries.records_by_organism(spark, sf_small, stored=stored, selection=selection)
+    text = plan_text(picked)
+    assert "GreaterThanOrEqual(year_inserted,2015)" in text and "amr_raw" not in text
+    assert {r.organism for r in picked.collect()} <= {"Klebsiella pneumoniae"}
+    derived = queries.records_by_organism(spark, sf_small, selection=selection)
+    assert picked.collect() == derived.collect()
