@@ -51,8 +51,8 @@ def require_present(df: DataFrame, *cols: str) -> DataFrame:
 def filter_panel(df: DataFrame, drug_panels: DataFrame, panel: str) -> DataFrame:
     """Keep rows whose (organism, antibiotic) equals, as exact text, a pair of ``panel``.
 
-    A left-semi join against the panel's pairs, broadcast once their row count
-    is known to be small, so the record side is never shuffled for it.
+    A left-semi join against the panel's pairs, which Spark broadcasts by their stored size, so
+    the record side is not shuffled for it.
     """
     pairs = drug_panels.filter(F.col("panel") == F.lit(panel)).select("organism", "antibiotic")
     return df.join(pairs, ["organism", "antibiotic"], "left_semi")

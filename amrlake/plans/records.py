@@ -41,9 +41,8 @@ def lab_only(raw: DataFrame) -> DataFrame:
 def label_organisms(df: DataFrame, pathogens: DataFrame, key: str = "taxon_id") -> DataFrame:
     """Add ``organism``: the configured pathogen name for the taxon, else ``Unknown``.
 
-    The pathogen list is a handful of configuration rows; it is broadcast once
-    its row count is proven small, so the record side is never shuffled on
-    the few taxon values.
+    The pathogen list is a handful of configuration rows.  Spark broadcasts it by its stored
+    size, so the record side is not shuffled on the few taxon values.
     """
     names = (
         pathogens.select(F.col("taxon_id").alias("_label_taxon"), F.col("name").alias("_label_name"))
