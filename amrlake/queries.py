@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amrlake.operators import DEFAULT_SELECTION, Selection, union_all
-from amrlake.plans import geography, isolates, jobs, mic, panels, quality, reports, upserts
+from amrlake.plans import geography, isolates, jobs, mic, panels, quality, reports, surveillance, upserts
 from amrlake.plans.enrichment import latest_metadata, metadata_dimension
-from amrlake.plans.records import records_at
+from amrlake.plans.history import record_history as history_of
+from amrlake.plans.records import latest_records_at, records_at
 from amrlake.session import run_folder
 from amrlake.sources import pages as page_ops
 from amrlake.sources.snapshots import read_snapshots
@@ -82,6 +83,11 @@ def upsert_genome_metadata(spark: SparkSession, root: str) -> DataFrame:
     return upserts.upsert_genome_metadata(spark, Tables(spark, root).genome_metadata, run_folder(spark, "metadata"))
 
 
+def record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store every version of each record with the days it was valid, and return the stored table."""
+    return replace_table(spark, history_of(Tables(spark, root).amr_raw), run_folder(spark, "record-history"))
+
+
 # Reports -----------------------------------------------------------------------
 
 
@@ -345,6 +351,26 @@ def approx_mic_quantiles(spark: SparkSession, root: str, stored: str | None = No
     return mic.approx_mic_quantiles(_records(spark, root, stored))
 
 
+# Surveillance --------------------------------------------------------------------------
+
+
+def mic_trend(
+    spark: SparkSession, root: str, stored: str | None = None, selection: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    """Yearly rise or fall of MICs over each record's latest version."""
+    records = read_stored(spark, stored) if stored else latest_records_at(spark, root)
+    return surveillance.mic_trend(records, selection)
+
+
+def region_mic_comparison(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    records, regions = _records(spark, root, stored), Tables(spark, root).regions
+    return surveillance.region_mic_comparison(records, latest_metadata_at(spark, root), regions)
+
+
+def possible_outbreaks(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return surveillance.possible_outbreaks(_records(spark, root, stored), latest_metadata_at(spark, root))
+
+
 # Isolates ------------------------------------------------------------------------------
 
 

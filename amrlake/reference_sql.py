@@ -10,6 +10,7 @@ Files may use these shared relations, defined in the files starting with ``_``:
   ``latest_raw``) normalized into the record table's columns;
 * ``latest_meta``: each isolate's latest metadata fetch;
 * ``enriched``: records left-joined to ``latest_meta``;
+* ``isolate_mics``: each isolate's median MIC per antibiotic, with its latest metadata;
 * ``labelled_raw``: every raw row with its organism label and UTC fetch day;
 * ``walk``: every page each crawl's cursor walk visits (a recursive query).
 
@@ -34,12 +35,12 @@ def _shared() -> list[tuple[str, str]]:
         ("latest_records", records.replace("FROM SOURCE AS r", "FROM latest_raw AS r")),
         ("latest_meta", _read("_latest_meta.sql")),
         ("enriched", _read("_enriched.sql")),
+        ("isolate_mics", _read("_isolate_mics.sql")),
         ("labelled_raw", _read("_labelled_raw.sql")),
         ("walk", _read("_walk.sql")),
     ]
 
 
-
 def statement(name: str) -> str:
     """The self-contained DuckDB statement for one query."""
     body = _read(f"{name}.sql")

@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from amrlake.session import run_folder
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -110,3 +112,16 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
     """The newest finished version of a stored table."""
     return VersionedTable(spark, root).read()
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table to a fresh shared folder and return it read back.
+
+    This cuts the lineage: when an executor is lost, later stages read the files again and
+    nothing before them is repeated.  Spark also knows the stored size, so it picks joins by what
+    a table really holds.
+    """
+    spark = rows.sparkSession
+    folder = run_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
