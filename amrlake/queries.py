@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amrlake.operators import DEFAULT_SELECTION, Selection, union_all
-from amrlake.plans import geography, isolates, jobs, mic, panels, quality, reports, surveillance, upserts
+from amrlake.plans import geography, isolates, jobs, metadata_answers, mic, panels, quality, reports, surveillance, upserts
 from amrlake.plans.enrichment import latest_metadata, metadata_dimension
 from amrlake.plans.history import record_history as history_of
 from amrlake.plans.records import latest_records_at, records_at
 from amrlake.session import run_folder
 from amrlake.sources import pages as page_ops
-from amrlake.sources.snapshots import read_snapshots
+from amrlake.sources.snapshots import read_snapshots, snapshot_rows, write_json_snapshots
 from amrlake.sources.storage import VersionedTable, read_stored, replace_table
 from amrlake.sources.tables import Tables
 
@@ -459,6 +459,26 @@ def ingest_api_pages(spark: SparkSession, root: str) -> DataFrame:
     return result.crawls
 
 
+def replay_metadata_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the recorded metadata answers into a stored table; requests without a good answer are stored beside it."""
+    responses, folder = Tables(spark, root).metadata_responses, run_folder(spark, "metadata-answers")
+    still_open = metadata_answers.merge_open_requests(spark, responses, f"{folder}/requests")
+    replace_table(spark, still_open, f"{folder}/open-requests")
+    return metadata_answers.merge_answers(spark, responses, f"{folder}/metadata")
+
+
+def load_json_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the recorded downloads into JSON snapshot files, then load the record table from their folder.
+
+    The raw and laboratory records of each file are stored beside the table.
+    """
+    tables, folder = Tables(spark, root), run_folder(spark, "json-load")
+    write_json_snapshots(snapshot_rows(tables.api_pages, tables.pathogens), f"{folder}/snapshots")
+    loaded = jobs.run_load(spark, f"{folder}/snapshots", tables.pathogens, f"{folder}/records")
+    replace_table(spark, loaded.file_yield, f"{folder}/file-yield")
+    return loaded.records
+
+
 # The scheduled refresh ------------------------------------------------------------------------
 
 

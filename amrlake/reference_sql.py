@@ -12,7 +12,8 @@ Files may use these shared relations, defined in the files starting with ``_``:
 * ``enriched``: records left-joined to ``latest_meta``;
 * ``isolate_mics``: each isolate's median MIC per antibiotic, with its latest metadata;
 * ``labelled_raw``: every raw row with its organism label and UTC fetch day;
-* ``walk``: every page each crawl's cursor walk visits (a recursive query).
+* ``walk``: every page each crawl's cursor walk visits (a recursive query);
+* ``downloaded_records``: the laboratory records of all pages taken by the walks.
 
 :func:`statement` inlines them as common table expressions, so every
 statement is self-contained.  Tests compare each query with its statement.
@@ -38,6 +39,8 @@ def _shared() -> list[tuple[str, str]]:
         ("isolate_mics", _read("_isolate_mics.sql")),
         ("labelled_raw", _read("_labelled_raw.sql")),
         ("walk", _read("_walk.sql")),
+        ("downloaded", _read("paged_scan.sql")),
+        ("downloaded_records", records.replace("FROM SOURCE AS r", "FROM downloaded AS r")),
     ]
 
 

@@ -68,6 +68,17 @@ API_PAGES = T.StructType(
     ]
 )
 
+METADATA_RESPONSES = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("genome_ids", T.ArrayType(T.StringType())),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
 PATHOGENS = T.StructType(
     [
         T.StructField("taxon_id", T.LongType()),
@@ -141,6 +152,7 @@ TABLES = {
     "amr_raw": AMR_RAW,
     "genome_metadata": GENOME_METADATA,
     "api_pages": API_PAGES,
+    "metadata_responses": METADATA_RESPONSES,
     "pathogens": PATHOGENS,
     "drug_panels": DRUG_PANELS,
     "regions": REGIONS,

@@ -44,6 +44,10 @@ class Tables:
     def api_pages(self) -> DataFrame:
         return self.read("api_pages")
 
+    @property
+    def metadata_responses(self) -> DataFrame:
+        return self.read("metadata_responses")
+
     @property
     def pathogens(self) -> DataFrame:
         return self.read("pathogens")

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("amr_raw", "genome_metadata", "api_pages", "pathogens", "drug_panels", "regions")
+TABLES = ("amr_raw", "genome_metadata", "api_pages", "metadata_responses", "pathogens", "drug_panels", "regions")
 
 
 def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
