@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amrlake.operators import DEFAULT_SELECTION, Selection, union_all
-from amrlake.plans import geography, isolates, jobs, metadata_answers, mic, panels, quality, reports, surveillance, upserts
+from amrlake.plans import geography, isolates, jobs, metadata_answers, mic, panels, publishing, quality, reports, surveillance, upserts
 from amrlake.plans.enrichment import latest_metadata, metadata_dimension
 from amrlake.plans.history import record_history as history_of
 from amrlake.plans.records import latest_records_at, records_at
@@ -479,6 +479,31 @@ def load_json_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return loaded.records
 
 
+# Published tables ------------------------------------------------------------------------------
+
+
+def refresh_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Load, build the metadata, and store the checks of every stage over what was stored."""
+    tables, folder = Tables(spark, root), run_folder(spark, "checks")
+    raw, pathogens = tables.amr_raw, tables.pathogens
+    records = jobs.run_load(spark, raw, pathogens, f"{folder}/records").records
+    metadata = jobs.build_metadata(spark, records, f"{folder}/metadata", fetched=tables.genome_metadata)
+    checks = publishing.refresh_checks(raw, records, metadata.dimension, pathogens)
+    return replace_table(spark, checks, f"{folder}/checks")
+
+
+def publish_dashboard(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Store all panels of all dashboard pages, computed from the stored records and metadata."""
+    tables, folder = Tables(spark, root), run_folder(spark, "dashboard")
+    if stored:
+        records = read_stored(spark, stored)
+    else:
+        records = jobs.run_load(spark, tables.amr_raw, tables.pathogens, f"{folder}/records").records
+    metadata = jobs.build_metadata(spark, records, f"{folder}/metadata", fetched=tables.genome_metadata)
+    pages = publishing.dashboard_pages(records, metadata.dimension, tables.drug_panels, tables.regions)
+    return replace_table(spark, pages, f"{folder}/pages")
+
+
 # The scheduled refresh ------------------------------------------------------------------------
 
 
