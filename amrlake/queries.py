@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amrlake.operators import DEFAULT_SELECTION, Selection, union_all
-from amrlake.plans import geography, isolates, jobs, metadata_answers, mic, panels, publishing, quality, reports, surveillance, upserts
+from amrlake.plans import geography, incremental, isolates, jobs, metadata_answers, mic, panels, publishing, quality, reports, surveillance, upserts
 from amrlake.plans.enrichment import latest_metadata, metadata_dimension
 from amrlake.plans.history import record_history as history_of
 from amrlake.plans.records import latest_records_at, records_at
@@ -504,6 +504,14 @@ def publish_dashboard(spark: SparkSession, root: str, stored: str | None = None)
     return replace_table(spark, pages, f"{folder}/pages")
 
 
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build the enriched table snapshot by snapshot, each step reading only what arrived since the last one."""
+    tables = Tables(spark, root)
+    return incremental.refresh_pending(
+        spark, tables.amr_raw, tables.genome_metadata, tables.pathogens, run_folder(spark, "enriched-state")
+    )
+
+
 # The scheduled refresh ------------------------------------------------------------------------
 
 
