@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from amrlake.llm.graph import connected_components
-from amrlake.llm.storage import store
+from amrlake.operators.graph import connected_components, first_reachable
+from amrlake.sources.storage import store
 
 SEED = 42
 BITS = 64
@@ -131,9 +131,7 @@ def _dense_links(cells: DataFrame, max_bits: int) -> DataFrame:
         group = group.sort_values("node")
         prints, nodes = group["print"].to_numpy().view(np.uint64), group["node"].to_numpy()
         near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= max_bits
-        first, before = near.argmax(axis=1), None
-        while before is None or (first != before).any():
-            before, first = first, np.where(near, first[None, :], len(nodes)).min(axis=1)
+        first = first_reachable(near)
         linked = first != np.arange(len(nodes))
         return pd.DataFrame({"a": nodes[first[linked]], "b": nodes[linked]})
 

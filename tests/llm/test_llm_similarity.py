@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from amrlake.llm import simhash, winnowing
-from amrlake.llm.graph import connected_components
+from amrlake.operators.graph import connected_components
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
 
