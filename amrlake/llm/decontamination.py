@@ -1,11 +1,11 @@
 """Benchmark decontamination: find test passages in training text, edited copies included.
 
-The test items' five-word sequences are counted in the corpus.  Those in at most one of
-``RARE_ONE_IN`` documents are rare, and are the seeds that lead from a document to an item.  An
-item that leaked into very many documents has no rare sequences left, so two different
-sequences of an item count as a seed as well.  The text around a seed is aligned with the item
-word by word (Smith-Waterman: a match counts 1, a replaced, missing or added word -1).  The best
-score divided by the item's length is the similarity; from ``MIN_SIMILARITY`` on it is a leak.
+Every five-word sequence of a test item is a seed that leads from a document to the item, however
+common it is, so a document's leaks depend on its own text alone.  The text around a seed is
+aligned with the item word by word (Smith-Waterman: a match counts 1, a replaced, missing or
+added word -1).  The best score divided by the item's length is the similarity; from
+``MIN_SIMILARITY`` on it is a leak.  Where too few of the item's words occur around a seed to
+reach that score in any order, the alignment is left out.
 
 Every document is scanned whole where it lies: no document text is shuffled, and a passage
 shared by any number of documents makes no task longer.  Test items travel to the documents
@@ -23,13 +23,11 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 5
-RARE_ONE_IN = 1000
 MIN_SIMILARITY = 0.6
 PASSAGE_WORDS = 200
 BLOCK_WORDS = 500_000
@@ -72,7 +70,7 @@ class Passages:
         self.offset = np.concatenate([np.zeros(0, int), *(np.arange(len(f)) for f in found)]).astype(int)
         order = np.argsort(self.sequence, kind="stable")
         self.sequence, self.passage, self.offset = self.sequence[order], self.passage[order], self.offset[order]
-        self.rare = np.ones(len(order), dtype=bool)
+        self.near = np.zeros(len(self.number) + 1, dtype=bool)  # scratch; the last one is for unknown words
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         number = self.number.get
@@ -100,36 +98,21 @@ class Passages:
         known[known] = self.sequence[low[known]] == found[known]
         return at[known], low[known], np.searchsorted(self.sequence, found[known], side="right")
 
-    def sequences_in(self, text: str | None) -> np.ndarray:
-        """The distinct known sequences of a text."""
-        _, low, _ = self._hits(self._numbers(_WORD.findall(text.lower()) if text else []))
-        return self.sequence[np.unique(low)]
-
-    def mark_rare(self, counts: dict[int, int], documents: int) -> None:
-        """Tell rare sequences from common ones.  Passages of one sequence have nothing else to go by."""
-        frequency = np.array([counts.get(int(s), 0) for s in self.sequence])
-        short = np.array([len(w) == SEED_WORDS for w in self.words], dtype=bool)[self.passage]
-        self.rare = (frequency <= max(1, documents / RARE_ONE_IN)) | short
-
     def leaks(self, text: str | None) -> list[dict]:
         """Test items in a text: ``item_id``, ``similarity`` and the words from ``start`` to ``end``."""
         numbers = self._numbers(_WORD.findall(text.lower()) if text else [])
         at, low, high = self._hits(numbers)
         starts: dict[int, set[int]] = {}
-        seen: dict[int, set[int]] = {}
-        seeded = set()
         for position, first, last in zip(at.tolist(), low.tolist(), high.tolist()):
             for k in range(first, last):
-                passage = int(self.passage[k])
-                starts.setdefault(passage, set()).add(position - int(self.offset[k]))
-                seen.setdefault(passage, set()).add(first)
-                if self.rare[k] or len(seen[passage]) > 1:
-                    seeded.add(passage)
+                starts.setdefault(int(self.passage[k]), set()).add(position - int(self.offset[k]))
         best: dict[int, dict] = {}
-        for passage in sorted(seeded):
+        for passage in sorted(starts):
             item, item_id, found = self.words[passage], self.items[passage], starts[passage]
             for start, end in self._regions(sorted(found), len(item), len(numbers)):
                 region = numbers[start:end]
+                if not self._can_match(region, item):
+                    continue
                 score, stop = align(region, item)
                 similarity = score / len(item)
                 if similarity >= MIN_SIMILARITY and similarity > best.get(item_id, {"similarity": 0})["similarity"]:
@@ -138,6 +121,13 @@ class Passages:
                     best[item_id] = {"item_id": item_id, "similarity": similarity} | place
         return [best[item_id] for item_id in sorted(best, key=lambda i: (i is None, i))]
 
+    def _can_match(self, region: np.ndarray, item: np.ndarray) -> bool:
+        """Whether enough of the item's words occur in the region; no alignment scores more than their number."""
+        self.near[region] = True
+        shared = np.count_nonzero(self.near[item])
+        self.near[region] = False
+        return shared / len(item) >= MIN_SIMILARITY
+
     @staticmethod
     def _regions(starts: list[int], length: int, words: int) -> Iterator[tuple[int, int]]:
         """Stretches of text to align: around each start, joined where they overlap."""
@@ -150,20 +140,6 @@ class Passages:
             last = start
 
 
-def _sequence_counts(documents: DataFrame, passages: Passages) -> dict[int, int]:
-    """In how many documents each known sequence occurs."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [passages.sequences_in(t) for t in batch["text"]]
-            sequences, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pd.DataFrame({"sequence": sequences.view(np.int64), "documents": counts})
-
-    counted = documents.select("text").mapInPandas(count, "sequence long, documents long")
-    rows = counted.groupBy("sequence").agg(F.sum("documents").alias("documents")).collect()
-    return {row["sequence"] % (1 << 64): row["documents"] for row in rows}
-
-
 def _leaks_in(text: Column, passages: Passages) -> Column:
     kind = pa.list_(
         pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -186,13 +162,11 @@ def _passage_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield sorted(((r["item_id"], r["text"]) for r in rows), key=lambda r: (r[0] is None, r))
 
 
-def leak_columns(documents: DataFrame, benchmark: DataFrame) -> list[Column]:
+def leak_columns(benchmark: DataFrame) -> list[Column]:
     """For each block of test items, a column with the leaks in ``text``."""
     found = []
     for items in _passage_blocks(benchmark):
-        passages = Passages(items)
-        passages.mark_rare(_sequence_counts(documents, passages), documents.count())
-        found.append(_leaks_in(F.col("text"), passages))
+        found.append(_leaks_in(F.col("text"), Passages(items)))
     return found
 
 
@@ -203,7 +177,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     copy, as word numbers ``start`` and ``end`` (exclusive).  Of several copies of an item in one
     document, the most similar is given, the first on ties.
     """
-    blocks = leak_columns(documents, benchmark)
+    blocks = leak_columns(benchmark)
     empty = F.from_json(F.lit("[]"), "array<struct<item_id:bigint,similarity:double,start:bigint,end:bigint>>")
     leaks = F.concat(*blocks) if blocks else empty
     return documents.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
@@ -211,5 +185,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no test item, with all their columns."""
-    clean = (F.size(leaks) == 0 for leaks in leak_columns(documents, benchmark))
+    clean = (F.size(leaks) == 0 for leaks in leak_columns(benchmark))
     return documents.where(reduce(Column.__and__, clean, F.lit(True)))

@@ -48,6 +48,17 @@ def test_exact_and_edited_leaks_are_found(spark):
     assert decontamination.without_leaks(documents, benchmark.limit(0)).count() == len(rows)
 
 
+def test_an_edited_copy_is_found_however_many_documents_hold_its_item(spark):
+    item = _words(random.Random(6), 15)
+    edited = " ".join("changed" if i in (4, 10) else w for i, w in enumerate(item))  # words 6 to 10 stay together
+    for others in (0, 1, 30):
+        rows = [(0, edited), *((i, " ".join(item)) for i in range(1, others + 1))]
+        documents = spark.createDataFrame(rows, "doc_id long, text string")
+        benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+        found = {r.doc_id: r.similarity for r in decontamination.find_leaks(documents, benchmark).collect()}
+        assert found == {0: 11 / 15} | dict.fromkeys(range(1, others + 1), 1.0)
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 40
     rows = [(3, "http://a/ b", page), (1, None, page), (2, "http://c", None), (4, "http://d", ""), (5, "e", "short"), (6, "f", "short")]
