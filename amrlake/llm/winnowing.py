@@ -4,18 +4,19 @@ Every run of ``gram`` characters gets a rolling hash.  In each window of ``windo
 the smallest is chosen, the rightmost one on ties, and kept with its position.  Two texts
 that share a passage of ``gram + window - 1`` characters therefore share a chosen hash, and
 its positions tell where the passage lies.  Nothing shorter than ``gram`` is ever matched,
-except that a text shorter than a gram is hashed as a whole.
+except that a text shorter than a gram is hashed as a whole.  The window of a short text is a
+quarter of its hashes, so that it keeps enough of them to be compared by.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 16
-WINDOW = 48
+WINDOW = 8
 _BASE = 0x9E3779B97F4A7C15
 _WRAP = (1 << 64) - 1
 
@@ -51,7 +52,7 @@ def chosen_hashes(text: str | None, gram: int = GRAM, window: int = WINDOW) -> t
     last = np.uint64(0xFFFFFFFF)
     # The position counts down, so that of equal hashes the rightmost is smallest.
     least = (hashes.astype(np.uint64) << np.uint64(32)) | (last - np.arange(len(hashes), dtype=np.uint64))
-    width, size = min(window, len(hashes)), 1
+    width, size = min(window, max(1, len(hashes) // 4)), 1
     while 2 * size <= width:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
@@ -61,24 +62,17 @@ def chosen_hashes(text: str | None, gram: int = GRAM, window: int = WINDOW) -> t
     return (picked >> np.uint64(32)).astype(np.uint32), (last - (picked & last)).astype(np.int64)
 
 
-def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """Struct of ``fingerprint`` (eight hex digits per chosen hash, in text order) and ``positions``."""
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of distinct hashes that two texts have in common; 1 for two empty ones."""
+    a, b = np.unique(a), np.unique(b)
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    either = len(a) + len(b) - both
+    return both / either if either else 1.0
 
-    # A plain function: Spark sends all texts of a row that need it to the same worker.
-    @F.pandas_udf("fingerprint string, positions array<bigint>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        found = [chosen_hashes(t, gram, window) for t in texts]
-        written = [h.astype(">u4").tobytes().hex() for h, _ in found]
-        return pd.DataFrame({"fingerprint": written, "positions": [p for _, p in found]})
 
-    return of(text)
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Share of distinct hashes that two fingerprints have in common; 1 for two empty ones."""
-    first, second = (F.regexp_extract_all(side, F.lit(".{8}"), F.lit(0)) for side in (a, b))
-    either = F.size(F.array_union(first, second))
-    return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(first, second)) / either)
+def _written(hashes: np.ndarray) -> str:
+    """Eight hex digits per hash, in text order."""
+    return hashes.astype(">u4").tobytes().hex()
 
 
 def compare_versions(rows: DataFrame) -> DataFrame:
@@ -88,22 +82,34 @@ def compare_versions(rows: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``positions``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``.
     """
-    found = rows.select(
+
+    # Texts are read from the batch one by one, and only results are kept: three texts a row are large.
+    @F.arrow_udf(
+        "fingerprint string, positions array<bigint>, edited_fingerprint string, near_edited double, near_next double"
+    )
+    def compare(texts: pa.Array, edited_texts: pa.Array, next_texts: pa.Array) -> pa.Array:
+        prints, places, edited_prints, near_edited, near_next = [], [], [], [], []
+        for versions in zip(texts, edited_texts, next_texts):
+            (own, positions), (edited, _), (following, _) = (chosen_hashes(t.as_py()) for t in versions)
+            prints.append(_written(own))
+            places.append(positions)
+            edited_prints.append(_written(edited))
+            near_edited.append(likeness(own, edited))
+            near_next.append(likeness(own, following))
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(prints, pa.string()),
+                pa.array(places, pa.list_(pa.int64())),
+                pa.array(edited_prints, pa.string()),
+                pa.array(near_edited, pa.float64()),
+                pa.array(near_next, pa.float64()),
+            ],
+            ["fingerprint", "positions", "edited_fingerprint", "near_edited", "near_next"],
+        )
+
+    return rows.select(
         "doc_id",
         F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
-        winnow(F.col("text")).alias("own"),
-        winnow(F.col("edited_text")).alias("edited"),
-        winnow(F.col("next_text")).alias("next"),
-    )
-    own = F.col("own.fingerprint")
-    return found.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        own.alias("fingerprint"),
-        F.col("own.positions").alias("positions"),
-        F.col("edited.fingerprint").alias("edited_fingerprint"),
-        likeness(own, F.col("edited.fingerprint")).alias("near_edited"),
-        likeness(own, F.col("next.fingerprint")).alias("near_next"),
-    )
+        compare("text", "edited_text", "next_text").alias("found"),
+    ).select("doc_id", "n_chars", "edited_sha256", "found.*")

@@ -93,6 +93,17 @@ def test_shared_passage_shares_a_hash_at_matching_positions():
     assert 333 - 40 in {q - p for h, p in zip(ha, pa) for k, q in zip(hb, pb) if h == k}
 
 
+def test_short_texts_stay_like_their_edited_copies(spark):
+    draw = random.Random(4)
+    rows = []
+    for i in range(700):
+        size = 30 + i // 10
+        text, other = ("".join(draw.choices("abcdefgh ", k=size)) for _ in range(2))
+        rows.append((i, text, text[: size - size // 3] + other[: size // 3], other))
+    found = winnowing.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string"))
+    assert all(r.near_edited > 0 and r.near_next == 0 for r in found.collect())
+
+
 def test_likeness_of_odd_texts(spark):
     rows = [(1, "some text", "some text", ""), (2, None, "", None), (3, "x", "y", "x")]
     found = winnowing.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string"))
