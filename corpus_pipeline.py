@@ -47,7 +47,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training order of the documents, one row for each use."""
     schedule = store(mixing.ramped_schedule(docs), "mix-schedule")
-    return _measured(docs, mixing.mix_documents(docs, schedule))
+    return _measured(docs, mixing.mix_documents(docs, schedule, whole=True))
 
 
 def _measured(docs: DataFrame, changed: DataFrame) -> DataFrame:

@@ -143,6 +143,23 @@ def test_mix_meets_targets_and_follows_the_schedule(spark):
     assert mixing.plan_mix(documents.limit(0), schedule).count() == 0
 
 
+def test_mix_of_small_sources_keeps_documents_whole(spark):
+    draw = random.Random(7)
+    rows = [(i, "\n  ".join(_words(draw, draw.randint(8, 12))), f"s{i % 20:02}") for i in range(200)]
+    rows.append((900, "\n\t".join(_words(draw, 1000)), "t"))  # too large to be left out or used twice
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    schedule = mixing.ramped_schedule(documents)
+    texts = {i: t for i, t, _ in rows}
+    mixed = mixing.mix_documents(documents, schedule, whole=True).collect()
+    assert all(r.text == texts[r.doc_id] for r in mixed if r.doc_id != 900)
+    assert all(texts[r.doc_id].startswith(r.text) and len(r.text.split()) == r.words for r in mixed)
+    plan = mixing.plan_mix(documents, schedule, whole=True).collect()
+    assert sum(r.words for r in mixed) == sum(r.taken for r in plan)
+    for source in {r.source for r in plan}:
+        own = [r for r in plan if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= (1 if source == "t" else 6.5)
+
+
 def test_documents_are_due_as_the_weight_line_says(spark):
     rows = [(i, "one two", "a") for i in range(500)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
