@@ -13,7 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amrlake.llm import chat, decontamination, language, mixing, quality, secret_scan, simhash, toxicity, warc
+from amrlake.llm import (
+    chat,
+    decontamination,
+    language,
+    lexical_search,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+    warc,
+)
 from amrlake.sources.storage import store
 from amrlake.sources.tables import table_path
 
@@ -68,6 +79,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
 
 
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), top=10)
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: how many each rule finds, a digest of those, and all spans."""
     found = secret_scan.find_secrets(_table(spark, root, "documents"))
