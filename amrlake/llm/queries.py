@@ -21,6 +21,7 @@ from amrlake.llm import (
     mixing,
     quality,
     secret_scan,
+    set_similarity,
     simhash,
     toxicity,
     warc,
@@ -74,6 +75,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, root, "documents"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by sharing at least 90% of their three-word shingles, as groups."""
+    return set_similarity.similar_documents(_table(spark, root, "documents"), shingle=3, percent=90)
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, exact or edited, with the item and the place."""
     return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
