@@ -17,19 +17,26 @@ from amrlake.plans.mic import isolate_mic_profile
 from amrlake.sources.storage import store
 
 
-def mic_trend(records: DataFrame, selection: Selection = DEFAULT_SELECTION, min_points: int = 10) -> DataFrame:
-    """How fast MICs rise or fall per organism and antibiotic, in doubling dilutions a year.
+def yearly_dilutions(records: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
+    """For each isolate and year it was reported in, the base-2 logarithm of its median MIC, ``dilution``.
 
-    Each isolate gives one point for each year it was reported in: the base-2 logarithm of its median MIC.
-    The slope is that of the least-squares line over the years.  Pairs need ``min_points`` points
-    and two different years.  Values of 0 or less have no logarithm and are left out.
+    Values of 0 or less have no logarithm and are left out.
     """
     tested = selection.apply(records).where("genome_id is not null and antibiotic is not null and measurement_value > 0")
-    points = tested.groupBy("organism", "antibiotic", "year_inserted", "genome_id").agg(
+    return tested.groupBy("organism", "antibiotic", "year_inserted", "genome_id").agg(
         F.log2(F.median("measurement_value")).alias("dilution")
     )
+
+
+def mic_trend(records: DataFrame, selection: Selection = DEFAULT_SELECTION, min_points: int = 10) -> DataFrame:
+    """How fast MICs rise or fall per organism and antibiotic, in doubling dilutions a year.
+
+    The slope is that of the least-squares line through the :func:`yearly_dilutions`.  Pairs need
+    ``min_points`` of them and two different years.
+    """
     return (
-        points.groupBy("organism", "antibiotic")
+        yearly_dilutions(records, selection)
+        .groupBy("organism", "antibiotic")
         .agg(
             F.count("*").alias("points"),
             F.min("year_inserted").alias("first_year"),

@@ -18,7 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amrlake.operators import DEFAULT_SELECTION, Selection, union_all
-from amrlake.plans import geography, incremental, isolates, jobs, metadata_answers, mic, panels, publishing, quality, reports, surveillance, upserts
+from amrlake.plans import (
+    as_of,
+    geography,
+    incremental,
+    isolates,
+    jobs,
+    metadata_answers,
+    mic,
+    panels,
+    publishing,
+    quality,
+    reports,
+    resistance,
+    surveillance,
+    upserts,
+)
 from amrlake.plans.enrichment import latest_metadata, metadata_dimension
 from amrlake.plans.history import record_history as history_of
 from amrlake.plans.records import latest_records_at, records_at
@@ -362,6 +377,26 @@ def mic_trend(
     return surveillance.mic_trend(records, selection)
 
 
+def mic_shift_years(spark: SparkSession, root: str) -> DataFrame:
+    """Jumps of MICs to another level over each record's latest version."""
+    return resistance.mic_shift_years(latest_records_at(spark, root))
+
+
+def censored_mic_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Typical MICs, signs considered, over each record's latest version."""
+    return resistance.censored_mic_summary(latest_records_at(spark, root))
+
+
+def multidrug_patterns(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return resistance.multidrug_patterns(_records(spark, root, stored))
+
+
+def metadata_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery of a record with the metadata known at the time."""
+    tables = Tables(spark, root)
+    return as_of.metadata_as_of(tables.amr_raw, tables.pathogens, tables.genome_metadata)
+
+
 def region_mic_comparison(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     records, regions = _records(spark, root, stored), Tables(spark, root).regions
     return surveillance.region_mic_comparison(records, latest_metadata_at(spark, root), regions)

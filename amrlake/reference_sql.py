@@ -8,6 +8,7 @@ Files may use these shared relations, defined in the files starting with ``_``:
 * ``latest_raw``: each raw id's latest version;
 * ``records`` / ``latest_records``: laboratory rows (of ``amr_raw`` or of
   ``latest_raw``) normalized into the record table's columns;
+* ``delivered_records``: laboratory rows, one per id and snapshot file, with ``delivered_at``;
 * ``latest_meta``: each isolate's latest metadata fetch;
 * ``enriched``: records left-joined to ``latest_meta``;
 * ``isolate_mics``: each isolate's median MIC per antibiotic, with its latest metadata;
@@ -30,10 +31,13 @@ def _read(name: str) -> str:
 
 def _shared() -> list[tuple[str, str]]:
     records = _read("_records_from.sql")
+    delivered = records.replace("r.id AS record_id,", "r.id AS record_id, r.snapshot_file, r.fetched_at AS delivered_at,")
     return [
         ("latest_raw", _read("_latest_raw.sql")),
         ("records", records.replace("FROM SOURCE AS r", "FROM amr_raw AS r")),
         ("latest_records", records.replace("FROM SOURCE AS r", "FROM latest_raw AS r")),
+        ("deliveries", "SELECT DISTINCT ON (id, snapshot_file) * FROM amr_raw WHERE evidence = 'Laboratory Method'"),
+        ("delivered_records", delivered.replace("FROM SOURCE AS r", "FROM deliveries AS r")),
         ("latest_meta", _read("_latest_meta.sql")),
         ("enriched", _read("_enriched.sql")),
         ("isolate_mics", _read("_isolate_mics.sql")),

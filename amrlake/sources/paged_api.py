@@ -25,6 +25,7 @@ from __future__ import annotations
 import http.client
 import importlib
 import json
+import re
 import time
 from datetime import datetime, timezone
 import urllib.error
@@ -35,7 +36,7 @@ from collections.abc import Iterator
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from amrlake import schemas
-from amrlake.sources.pages import START_CURSOR, stop_reason
+from amrlake.sources.pages import MARKED_NUMBER, NUMBER_MARK, START_CURSOR, stop_reason
 
 FORMAT = "amr_paged"
 
@@ -67,8 +68,12 @@ class HttpPageTransport:
 
 
 def _records(body: str) -> list:
-    """The records of a page body; an error when the body is cut off or reports a failure."""
-    data = json.loads(body)
+    """The records of a page body; an error when the body is cut off or reports a failure.
+
+    Numbers are marked strings, so that they can be written as they were sent.
+    """
+    marked = lambda number: NUMBER_MARK + number
+    data = json.loads(body, parse_float=marked, parse_int=marked)
     if isinstance(data, dict):
         data = data.get("data", [] if not data else None)
     if not isinstance(data, list):
@@ -79,9 +84,13 @@ def _records(body: str) -> list:
 def _text(value):
     if value is None:
         return None
-    if isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"))
+    text = value if isinstance(value, str) else _json(value)
+    return re.sub(MARKED_NUMBER, r"\1", text)
+
+
+def _json(value) -> str:
+    """Compact JSON text with its numbers as they were sent."""
+    return re.sub(MARKED_NUMBER, r"\1", json.dumps(value, separators=(",", ":"), ensure_ascii=False))
 
 
 def _transport(options: dict):
@@ -141,7 +150,7 @@ class PagedReader(DataSourceReader):
                     cursor,
                     position,
                     *[_text(fields.get(f)) for f in schemas.RAW_FIELDS],
-                    json.dumps(record, separators=(",", ":")),
+                    _json(record),
                     fetched_at,
                 )
             if stop_reason(cursor, status, len(records), next_cursor, previous, taken) is not None:

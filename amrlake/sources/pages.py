@@ -54,33 +54,64 @@ def _is_array_body(body: Column) -> Column:
     return F.ltrim(body).startswith("[")
 
 
+# Spark's JSON functions write numbers anew when they become text (0.50 as 0.5).  Numbers are
+# therefore parsed as strings that start with a character which no text may contain.
+NUMBER_MARK = "\ufdd0"
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][-+.0-9eE]*+)'
+MARKED_NUMBER = f'"?{NUMBER_MARK}([-+.0-9eE]*)"?'
+
+
+def mark_numbers(json: Column) -> Column:
+    """JSON text with every number as a marked string; :func:`unmark_numbers` undoes it."""
+    # A string leaves both control characters side by side, a number leaves them around itself.
+    found = F.regexp_replace(json, _STRING_OR_NUMBER, "$1\x01$2\x02")
+    outside = F.replace(found, F.lit("\x01\x02"), F.lit(""))
+    opened = F.replace(outside, F.lit("\x01"), F.lit(f'"{NUMBER_MARK}'))
+    return F.replace(opened, F.lit("\x02"), F.lit('"'))
+
+
+def unmark_numbers(text: Column) -> Column:
+    """Text taken from marked JSON, with its numbers as they were sent."""
+    return F.when(F.contains(text, F.lit(NUMBER_MARK)), F.regexp_replace(text, MARKED_NUMBER, "$1")).otherwise(text)
+
+
+def record_fields(record: Column, schema: T.StructType = schemas.RAW_RECORD) -> Column:
+    """A parsed record struct with the numbers in its text fields as they were sent."""
+    fields = F.struct(*(unmark_numbers(record.getField(name)).alias(name) for name in schema.fieldNames()))
+    return F.when(record.isNotNull(), fields)
+
+
 def record_texts(body: Column) -> Column:
-    """The records of a body as an array of their compact JSON texts.
+    """The records of a body as an array of their compact JSON texts, numbers as they were sent.
 
     A JSON array gives its elements, an object gives the elements under
     ``data``; an object without ``data`` or any other body gives none.
     """
-    as_array = F.from_json(body, T.ArrayType(T.StringType()))
-    wrapped = F.from_json(body, T.StructType([T.StructField("data", T.ArrayType(T.StringType()))]))
-    return F.coalesce(
+    marked = mark_numbers(body)
+    as_array = F.from_json(marked, T.ArrayType(T.StringType()))
+    wrapped = F.from_json(marked, T.StructType([T.StructField("data", T.ArrayType(T.StringType()))]))
+    records = F.coalesce(
         F.when(_is_array_body(body), as_array).otherwise(wrapped.getField("data")),
         F.array().cast(T.ArrayType(T.StringType())),
     )
+    return F.transform(records, unmark_numbers)
 
 
 def record_structs(body: Column, schema: T.StructType = schemas.RAW_RECORD) -> Column:
     """The records of a body parsed to ``schema`` with every field as text.
 
-    Strings come without quotes; numbers, booleans and lists keep their compact
-    JSON text (``573``, ``573.0``, ``[101,102]``); a missing key or JSON null is
-    NULL; keys outside the schema are dropped.
+    Strings come without quotes, numbers as they were sent (``573.0``, ``0.50``);
+    booleans and lists keep their compact JSON text (``[101,102]``); a missing key
+    or JSON null is NULL; keys outside the schema are dropped.
     """
-    as_array = F.from_json(body, T.ArrayType(schema))
-    wrapped = F.from_json(body, T.StructType([T.StructField("data", T.ArrayType(schema))]))
-    return F.coalesce(
+    marked = mark_numbers(body)
+    as_array = F.from_json(marked, T.ArrayType(schema))
+    wrapped = F.from_json(marked, T.StructType([T.StructField("data", T.ArrayType(schema))]))
+    records = F.coalesce(
         F.when(_is_array_body(body), as_array).otherwise(wrapped.getField("data")),
         F.array().cast(T.ArrayType(schema)),
     )
+    return F.transform(records, lambda record: record_fields(record, schema))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:

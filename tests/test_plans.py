@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from amrlake import queries
-from amrlake.operators import Selection
+from pyspark.sql import functions as F
+
+from amrlake import queries, schemas
+from amrlake.operators import Selection, conform_schema
+from amrlake.plans.enrichment import enrich, latest_metadata
 from amrlake.plans.records import records_at
-from amrlake.sources.storage import replace_table
+from amrlake.sources.storage import replace_table, store
 
 
 def plan_text(df) -> str:
@@ -78,3 +81,27 @@ def test_selected_years_reach_the_scan_of_a_stored_table(spark, sf_small, tmp_pa
     assert {r.organism for r in picked.collect()} <= {"Klebsiella pneumoniae"}
     derived = queries.records_by_organism(spark, sf_small, selection=selection)
     assert picked.collect() == derived.collect()
+
+
+def test_a_hot_isolate_is_split_when_records_meet_metadata(spark):
+    isolate = F.when(F.col("id") % 3 == 0, "1280.9999999").otherwise(F.concat(F.lit("573."), F.col("id") % 5000))
+    rows = spark.range(120_000).select(isolate.alias("genome_id"), F.sha2(F.col("id").cast("string"), 256).alias("measurement"))
+    records = conform_schema(rows, schemas.RECORDS)
+    fetched = records.select("genome_id").distinct().withColumn("isolation_country", F.lit("Peru"))
+    dimension = store(latest_metadata(conform_schema(fetched, schemas.METADATA)), "hot-isolate-metadata")
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        joined = enrich(store(records, "hot-isolate-records"), dimension)
+        assert len(joined.collect()) == 120_000
+        assert "SortMergeJoin(skew=true)" in plan_text(joined)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
