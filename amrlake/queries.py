@@ -27,12 +27,14 @@ from amrlake.plans import (
     metadata_answers,
     mic,
     panels,
+    past_reports as past,
     publishing,
     quality,
     reports,
     resistance,
     surveillance,
     upserts,
+    year_ranges,
 )
 from amrlake.plans.enrichment import latest_metadata, metadata_dimension
 from amrlake.plans.history import record_history as history_of
@@ -377,6 +379,18 @@ def mic_trend(
     return surveillance.mic_trend(records, selection)
 
 
+def past_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The six batch reports as they stood on each snapshot day."""
+    tables = Tables(spark, root)
+    return past.past_reports(tables.amr_raw, tables.pathogens, tables.drug_panels)
+
+
+def any_window_summary(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Records, isolates and median MIC of every range of years, answered from stored yearly summaries."""
+    summaries = year_ranges.store_year_summaries(spark, _records(spark, root, stored), run_folder(spark, "year-summaries"))
+    return year_ranges.summarize_ranges(summaries)
+
+
 def mic_shift_years(spark: SparkSession, root: str) -> DataFrame:
     """Jumps of MICs to another level over each record's latest version."""
     return resistance.mic_shift_years(latest_records_at(spark, root))
