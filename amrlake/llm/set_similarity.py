@@ -10,14 +10,15 @@ Every order puts the most frequent shingles last, so that a line that very many
 does not bring them together.  A signature of ``SIGNATURE_BITS`` bits, one for each odd number of
 shingles hashed to it, bounds how much two sets differ and spares most comparisons.
 
-Only different sets are compared; copies share one.  A shingle in the prefixes of very many
-documents is dealt out in blocks over many tasks, and each pair of blocks returns links that
-connect its groups instead of all pairs.  Shingles are compared by 64-bit hashes.
+Only different sets are compared; copies share one.  Pairs within a group of near copies are not
+listed: each document is first compared with two likely partners, and then only with documents
+that are still in other groups.  A shingle in the prefixes of very many documents is dealt out in
+blocks over many tasks.  Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -147,81 +148,93 @@ def _sets(text: Column, shingle: int, frequent: np.ndarray, percent: int) -> Col
     return list_(text)
 
 
-def links_among(group: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
-    """Links that connect the linked documents of a group; pairs already connected are skipped.
+def near_signatures(group: pd.DataFrame, percent: int, every: bool) -> pd.DataFrame:
+    """Pairs of a group whose sizes and signatures allow a link and whose components differ.
 
-    ``group`` has ``node``, ``n``, ``signature``, ``shingles``, ``prefixes`` and ``part``.  Where it has two
-    parts, only pairs across them are compared.
+    ``group`` has ``node``, ``component``, ``n``, ``signature`` and ``part``.  Where it has two parts, only pairs
+    across them count.  Without ``every``, each document gets only its first and its nearest partner.
     """
-    nodes, sizes, part = (group[c].to_numpy() for c in ("node", "n", "part"))
+    group = group.sort_values("node")
+    nodes, sizes, part, component = (group[c].to_numpy() for c in ("node", "n", "part", "component"))
     signatures = np.stack(group["signature"].to_list()).astype(np.int64).view(np.uint64)
-    prefixes = [[set(p) for p in row] for row in group["prefixes"]]
-    shingles = group["shingles"].to_list()
     across = part.min() != part.max()
-    linked, connected = [], np.arange(len(nodes))
-    for i in range(len(nodes) - 1):
-        differing = np.bitwise_count(signatures[i + 1 :] ^ signatures[i]).sum(axis=1, dtype=np.int64)
-        near = differing * (100 + percent) <= (sizes[i + 1 :] + sizes[i]) * (100 - percent)
-        near &= (connected[i + 1 :] != connected[i]) & (not across or part[i + 1 :] != part[i])
-        for j in (i + 1 + np.flatnonzero(near)).tolist():
-            if connected[j] == connected[i] or any(a.isdisjoint(b) for a, b in zip(prefixes[i], prefixes[j])):
-                continue
-            both = len(np.intersect1d(shingles[i], shingles[j], assume_unique=True))
-            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                linked.append((nodes[i], nodes[j]))
-                connected[connected == connected[j]] = connected[i]
-    return linked
-
-
-def _crowded_links(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that meet on a very common shingle, found block against block."""
+    pairs = []
+    for i in range(1, len(nodes)):
+        bits = np.bitwise_count(signatures[:i] ^ signatures[i]).sum(axis=1, dtype=np.int64)
+        near = bits * (100 + percent) <= (sizes[:i] + sizes[i]) * (100 - percent)
+        near &= (component[:i] != component[i]) & (not across or part[:i] != part[i])
+        found = np.flatnonzero(near)
+        if len(found) and not every:
+            found = np.unique([found[0], found[bits[found].argmin()]])
+        pairs += [(nodes[j], nodes[i], bits[j]) for j in found.tolist()]
+    return pd.DataFrame(pairs, columns=["a", "b", "bits"])
+
+
+def candidate_pairs(met: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs ``(a, b)`` that meet on a prefix shingle and may be linked, but are not connected yet.
+
+    Without ``every``, each document gets only its first and its nearest partner.
+    """
+    few, crowded = met.where(F.col("members") <= CROWD), met.where(F.col("members") > CROWD)
+    a, b = few.alias("a"), few.alias("b")
+    bits = sum((F.bit_count(F.col("a.signature")[i].bitwiseXOR(F.col("b.signature")[i])) for i in range(_WORDS)), F.lit(0))
+    met_in_few = a.join(
+        b,
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.node") < F.col("b.node"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+        & (bits * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)),
+    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), bits.cast("long").alias("bits"))
+
     blocks = F.ceil(F.col("members") / BLOCK_DOCUMENTS).cast("int")
     dealt = crowded.withColumn("part", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
-    pairs = dealt.select(
-        "shingle", "node", "n", "signature", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")
-    ).join(sets, "node")
-
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(links_among(group.sort_values("node"), percent), columns=["a", "b"])
-
-    return pairs.groupBy("shingle", "i", "j").applyInPandas(link, "a long, b long")
+    dealt = dealt.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).drop("other", "members")
+    met_in_crowds = dealt.groupBy("shingle", "i", "j").applyInPandas(
+        lambda group: near_signatures(group, percent, every), "a long, b long, bits long"
+    )
+    pairs = met_in_few.unionByName(met_in_crowds)
+    if every:
+        return pairs.select("a", "b").distinct()
+    partners = pairs.groupBy("b").agg(F.min("a").alias("first"), F.min(F.struct("bits", "a")).alias("nearest"))
+    return partners.select(F.explode(F.array_distinct(F.array("first", "nearest.a"))).alias("a"), "b")
+
+
+def linked_pairs(candidates: DataFrame, documents: DataFrame, sets: Callable[[Column], Column], percent: int) -> DataFrame:
+    """The candidates that share a prefix shingle under every other order too, and are similar enough."""
+    candidates = store(candidates, "candidate-pairs")
+    ends = store(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
+    found = documents.join(ends, "doc_id", "left_semi").select("doc_id", sets(F.col("text")).alias("s"))
+    found = store(found, "compared-sets")
+    compared = candidates
+    for end in ("a", "b"):
+        compared = compared.join(found.select(F.col("doc_id").alias(end), F.col("s").alias(f"of_{end}")), end)
+    for order in range(ORDERS - 1):
+        compared = compared.where(F.arrays_overlap(F.col("of_a.prefixes")[order], F.col("of_b.prefixes")[order]))
+    both = F.size(F.array_intersect("of_a.shingles", "of_b.shingles"))
+    either = F.size("of_a.shingles") + F.size("of_b.shingles") - both
+    return store(compared.where(100 * both >= percent * either).select("a", "b"), "linked-pairs")
 
 
 def linked_sets(documents: DataFrame, described: DataFrame, shingle: int, frequent: np.ndarray, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all documents whose sets are similar enough.
 
     ``described`` has one ``node`` for each different set: the smallest id of the documents with it.
+    A first pass compares each document with two likely partners.  The second compares every
+    candidate pair that the first has not connected.
     """
     token = Window.partitionBy("shingle")
     met = described.select("node", F.explode("prefix").alias("shingle")).withColumn("members", F.count("*").over(token))
-    met = store(met.where("members > 1"), "shared-shingles")
-    met = store(met.join(described.select("node", "n", "signature"), "node"), "met-on-shingles")
-    few, crowded = met.where(F.col("members") <= CROWD), met.where(F.col("members") > CROWD)
-    a, b = few.alias("a"), few.alias("b")
-    bits = sum((F.bit_count(F.col("a.signature")[i].bitwiseXOR(F.col("b.signature")[i])) for i in range(_WORDS)), F.lit(0))
-    candidates = a.join(
-        b,
-        (F.col("a.shingle") == F.col("b.shingle"))
-        & (F.col("a.node") < F.col("b.node"))
-        & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-        & (bits * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)),
-    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    candidates = store(candidates.distinct(), "similar-signatures")
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded.select("node")).distinct()
-    texts = documents.join(store(ends, "compared-documents"), F.col("doc_id") == F.col("node"), "left_semi")
-    found = texts.select(F.col("doc_id").alias("node"), _sets(F.col("text"), shingle, frequent, percent).alias("s"))
-    sets = store(found.select("node", "s.*"), "compared-sets")
-
-    left, right = (sets.select(F.col("node").alias(k), F.struct("shingles", "prefixes").alias(f"of_{k}")) for k in ("a", "b"))
-    both = F.size(F.array_intersect("of_a.shingles", "of_b.shingles"))
-    either = F.size("of_a.shingles") + F.size("of_b.shingles") - both
-    compared = candidates.join(left, "a").join(right, "b")
-    for order in range(ORDERS - 1):
-        compared = compared.where(F.arrays_overlap(F.col("of_a.prefixes")[order], F.col("of_b.prefixes")[order]))
-    similar = compared.where(100 * both >= percent * either).select("a", "b")
-    return similar.unionByName(_crowded_links(crowded, sets, percent))
+    met = met.where("members > 1").join(described.select("node", "n", "signature"), "node")
+    met = store(met, "met-on-shingles")
+    sets = lambda text: _sets(text, shingle, frequent, percent)
+    likely = candidate_pairs(met.withColumn("component", F.col("node")), percent, every=False)
+    links = linked_pairs(likely, documents, sets, percent)
+    groups = store(connected_components(links), "connected-documents")
+    apart = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return links.unionByName(linked_pairs(candidate_pairs(apart, percent, every=True), documents, sets, percent))
 
 
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
