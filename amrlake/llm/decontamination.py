@@ -1,7 +1,8 @@
 """Benchmark decontamination: find test passages in training text, edited copies included.
 
-Every five-word sequence of a test item is a seed that leads from a document to the item, however
-common it is, so a document's leaks depend on its own text alone.  The text around a seed is
+Every three-word sequence of a test item is a seed that leads from a document to the item, however
+common it is, so a document's leaks depend on its own text alone.  A copy of more than ten words that
+reaches the least similarity always keeps such a sequence, wherever its words were changed.  The text around a seed is
 aligned with the item word by word (Smith-Waterman: a match counts 1, a replaced, missing or
 added word -1).  The best score divided by the item's length is the similarity; from
 ``MIN_SIMILARITY`` on it is a leak.  Where too few of the item's words occur around a seed to
@@ -9,9 +10,10 @@ reach that score in any order, the alignment is left out.
 
 Every document is scanned whole where it lies: no document text is shuffled, and a passage
 shared by any number of documents makes no task longer.  Test items travel to the documents
-in blocks of at most ``BLOCK_WORDS`` words; a larger benchmark takes more passes.
+in blocks of at most ``BLOCK_WORDS`` words; a larger benchmark takes more passes, one after another.
 
-Words are runs of letters and digits, in lower case.  Items with fewer than five words are too
+Words are runs of letters and digits, in lower case; in scripts written without spaces, every
+character is a word.  Items with fewer than five words are too
 short to tell a leak from chance and match nothing, as do NULL and empty texts.  Items over
 ``PASSAGE_WORDS`` words are searched for in parts.
 """
@@ -20,18 +22,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_WORDS = 5
+from amrlake.sources.storage import store
+
+SEED_WORDS = 3
+LEAST_WORDS = 5
 MIN_SIMILARITY = 0.6
 PASSAGE_WORDS = 200
 BLOCK_WORDS = 500_000
-_WORD = re.compile(r"\w+")
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U000323af"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,7 +56,7 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int]:
 
 
 class Passages:
-    """Test passages as word numbers, with the five-word sequences that lead to them."""
+    """Test passages as word numbers, with the word sequences that lead to them."""
 
     def __init__(self, items: list[tuple[int, str]]):
         parts = []
@@ -60,7 +65,7 @@ class Passages:
             pieces = max(1, -(-len(words) // PASSAGE_WORDS))
             size = -(-len(words) // pieces)
             parts += [(item_id, words[i * size : (i + 1) * size]) for i in range(pieces)]
-        parts = [(item_id, words) for item_id, words in parts if len(words) >= SEED_WORDS]
+        parts = [(item_id, words) for item_id, words in parts if len(words) >= LEAST_WORDS]
         self.number = {w: i for i, w in enumerate(sorted({w for _, words in parts for w in words}))}
         self.items = [item_id for item_id, _ in parts]
         self.words = [self._numbers(words) for _, words in parts]
@@ -78,7 +83,7 @@ class Passages:
 
     @staticmethod
     def _sequences(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where five known words follow each other, and a number for each such sequence."""
+        """Where known words follow each other, and a number for each such sequence."""
         count = len(numbers) - SEED_WORDS + 1
         if count < 1:
             return np.zeros(0, int), np.zeros(0, np.uint64)
@@ -162,14 +167,6 @@ def _passage_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield sorted(((r["item_id"], r["text"]) for r in rows), key=lambda r: (r[0] is None, r))
 
 
-def leak_columns(benchmark: DataFrame) -> list[Column]:
-    """For each block of test items, a column with the leaks in ``text``."""
-    found = []
-    for items in _passage_blocks(benchmark):
-        found.append(_leaks_in(F.col("text"), Passages(items)))
-    return found
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each document and test item found in it.
 
@@ -177,13 +174,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     copy, as word numbers ``start`` and ``end`` (exclusive).  Of several copies of an item in one
     document, the most similar is given, the first on ties.
     """
-    blocks = leak_columns(benchmark)
-    empty = F.from_json(F.lit("[]"), "array<struct<item_id:bigint,similarity:double,start:bigint,end:bigint>>")
-    leaks = F.concat(*blocks) if blocks else empty
-    return documents.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+    found = documents.select("doc_id").limit(0).join(
+        documents.sparkSession.createDataFrame([], "item_id long, similarity double, start long, end long")
+    )
+    for items in _passage_blocks(benchmark):
+        leaks = documents.select("doc_id", F.explode(_leaks_in(F.col("text"), Passages(items))).alias("leak"))
+        found = found.unionByName(store(leaks.select("doc_id", "leak.*"), "leaks"))
+    return found
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no test item, with all their columns."""
-    clean = (F.size(leaks) == 0 for leaks in leak_columns(benchmark))
-    return documents.where(reduce(Column.__and__, clean, F.lit(True)))
+    for items in _passage_blocks(benchmark):
+        documents = store(documents.where(F.size(_leaks_in(F.col("text"), Passages(items))) == 0), "without-leaks")
+    return documents

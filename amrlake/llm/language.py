@@ -7,7 +7,9 @@ the size of its reference text, wins.
 
 Documents are parsed whole, many at a time: they are cut into blocks of ``BLOCK`` letters
 that advance in step through a transition table, and a phrase ends where its block ends.
-Letters are lower-cased, and any run of other characters counts as one space.
+Letters are lower-cased, and any run of other characters counts as one space.  The ``COMMON`` most
+frequent letters are symbols of their own, and every other letter is written as three, so that scripts
+with thousands of letters are told apart too.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from amrlake.llm.learning import hashed_share
 
 UNDETERMINED = "und"
 BLOCK = 512
-ALPHABET = 250
+COMMON = 120
 _SPACE, _OTHER = 0, 1
+_LEAD = 2 + COMMON  # the first symbol of a less common letter; 64 of these and 64 for the two that follow
+_REST = _LEAD + 64
 
 
 @lru_cache(maxsize=1)
@@ -103,18 +107,38 @@ class LanguageParser:
         for _, text in references:
             points = _code_points(text)
             counts.update(points[_letters()[points]].tolist())
-        known = [point for point, _ in sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:ALPHABET]]
+        known = [point for point, _ in sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:COMMON]]
         self.symbol_of = np.where(_letters(), _OTHER, _SPACE).astype(np.uint8)
         self.symbol_of[known] = np.arange(2, 2 + len(known))
-        self.width = len(known) + 3
         self.languages = [name for name, _ in references]
-        references_ = [_squeeze(self.symbol_of[_code_points(text)]) for _, text in references]
+        # Symbols that no reference has share a column, which keeps the tables small.
+        self.column = np.arange(256, dtype=np.uint8)
+        references_ = [self._symbols(text) for _, text in references]
+        used = np.unique(np.concatenate([np.zeros(0, np.uint8), *references_]))
+        used = used[used > _OTHER]
+        self.column = np.full(256, _OTHER, dtype=np.uint8)
+        self.column[_SPACE], self.column[used] = _SPACE, np.arange(2, 2 + len(used))
+        self.width = len(used) + 3
+        references_ = [self.column[r] for r in references_]
         self.tables = [_table(r, self.width) for r in references_]
         self.bits = np.array([math.log2(len(r) + 2) for r in references_])
 
+    def _symbols(self, text: str) -> np.ndarray:
+        """The text as column numbers of the transition tables."""
+        points = _code_points(text)
+        symbols = self.symbol_of[points]
+        rare = symbols == _OTHER
+        if rare.any():
+            sizes = np.where(rare, 3, 1)
+            at, points = (np.cumsum(sizes) - sizes)[rare], points[rare]
+            symbols = np.repeat(symbols, sizes)
+            symbols[at] = _LEAD + np.minimum(points >> 12, 63)
+            symbols[at + 1], symbols[at + 2] = _REST + (points >> 6 & 63), _REST + (points & 63)
+        return _squeeze(self.column[symbols])
+
     def predict(self, texts: Iterable[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text, and by which share its cost is below the next language's."""
-        symbols = [_squeeze(self.symbol_of[_code_points(t or "")]) for t in texts]
+        symbols = [self._symbols(t or "") for t in texts]
         known = np.array([bool((s != _SPACE).any()) for s in symbols], dtype=bool)
         if not self.languages or not len(symbols):
             return [UNDETERMINED] * len(symbols), np.zeros(len(symbols))

@@ -27,7 +27,6 @@ from amrlake.sources.storage import store
 WORD = r"[^\x20\x09-\x0D]+"
 SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD  # with the white space before it
 SLICE_ROWS = 10_000
-MOST_OFF = 0.25
 
 
 def word_count(text: Column) -> Column:
@@ -100,8 +99,8 @@ def plan_mix(
     ``weight``.  Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``taken``
     (words given, repeats included) and ``positions`` (a time from 0 to 1 for each use).  One
     document of a source may be used in part, so that the source meets its target exactly.  With
-    ``whole``, that document is used whole or not at all, whichever is nearer the target; only one so
-    large that its source would miss the target by more than ``MOST_OFF`` of it is still used in part.
+    ``whole``, that document is used whole or not at all, whichever is nearer the target, and the source
+    misses it by half of that document at most.
     A document without words has no position, like one that is not used.
     """
     sized = documents.select(
@@ -129,8 +128,7 @@ def plan_mix(
     start = F.col("slice_start") + F.col("inside")
     extra = F.least(F.col("size"), F.greatest(F.lit(0), words - rounds * F.col("source_size") - start))
     if whole:
-        nearer = F.when(2 * extra >= F.col("size"), F.col("size")).otherwise(0)
-        extra = F.when(F.abs(nearer - extra) <= MOST_OFF * words, nearer).otherwise(extra)
+        extra = F.when(2 * extra >= F.col("size"), F.col("size")).otherwise(0)
     uses = F.when(F.col("size") == 0, 0).otherwise(rounds + (extra > 0).cast("long"))
     numbers = F.filter(F.sequence(F.lit(0), F.lit(max_repeats)), lambda i: i < uses)
     return placed.select(
@@ -150,13 +148,15 @@ def mix_documents(
     """The training order: each document once for every use, sorted by ``position`` over the whole result.
 
     All columns are kept; ``position`` and ``words`` (how many words of the text to use) are added
-    and replace columns of the same name.  Rows that share a ``doc_id`` share their uses.  The text
+    and replace columns of the same name.  Rows that share a ``doc_id`` share their uses, and so do
+    rows without one.  The text
     of a document used in part ends after its last used word.  ``whole`` is that of :func:`plan_mix`.
     """
     plan = plan_mix(documents, schedule, total_share, max_repeats, whole=whole).where(F.size("positions") > 0)
-    uses = plan.groupBy("doc_id").agg(F.max(F.struct("taken", "size", "positions")).alias("_mix"))
+    uses = plan.groupBy(F.col("doc_id").alias("_used")).agg(F.max(F.struct("taken", "size", "positions")).alias("_mix"))
     kept = [c for c in documents.columns if c not in ("position", "words")]
-    placed = documents.select(*kept).join(uses, "doc_id").select(*kept, "_mix", F.posexplode("_mix.positions").alias("_use", "position"))
+    used = documents.select(*kept).join(uses, F.col("doc_id").eqNullSafe(F.col("_used")))
+    placed = used.select(*kept, "_mix", F.posexplode("_mix.positions").alias("_use", "position"))
     words = F.least(F.col("_mix.size"), F.col("_mix.taken") - F.col("_use") * F.col("_mix.size"))
     spaced = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
     cut = F.array_join(F.slice(spaced, F.lit(1), F.col("words").cast("int")), "")

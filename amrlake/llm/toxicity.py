@@ -143,7 +143,8 @@ def fit_toxicity(
 ) -> ToxicityModel | None:
     """Fit on about ``positives`` confirmed toxic documents and ``unlabelled`` others.
 
-    The class prior is the share of toxic rows among the labels.  Texts over ``max_chars``
+    The class prior is the share of toxic rows among the labels, taken as at least 0.001 and at most
+    0.5, since the risk estimate needs both classes.  Texts over ``max_chars``
     are not used for fitting.
     """
     toxic = labels.where(F.col("toxic") == 1)
@@ -151,8 +152,7 @@ def fit_toxicity(
     share = labels.agg(F.avg("toxic")).first()[0]
     background = sample_rows(documents.select("doc_id", "text"), "doc_id", unlabelled, seed=1)
     rows = background.where(F.char_length("text") <= max_chars).collect()
-    texts = [r["text"] for r in sorted(rows, key=lambda r: r["doc_id"])]
-    return fit([t for t, _ in examples], texts, min(max(share or 0.0, 1e-3), 0.5))
+    return fit([t for t, _ in examples], sorted(r["text"] for r in rows), min(max(share or 0.0, 1e-3), 0.5))
 
 
 def toxicity_score(model: ToxicityModel | None) -> Callable[[Column], Column]:

@@ -48,6 +48,46 @@ def test_exact_and_edited_leaks_are_found(spark):
     assert decontamination.without_leaks(documents, benchmark.limit(0)).count() == len(rows)
 
 
+def test_leaks_are_those_of_aligning_every_pair(spark):
+    draw = random.Random(8)
+    common = _words(draw, 60)  # a small vocabulary, so that items share words
+    items = [draw.choices(common, k=n) for n in (15, 15, 20, 33, 40, 59)]
+    texts = []
+    for item in items * 12:
+        copy = list(item)
+        for at in range(len(copy) - draw.randint(1, 5), -1, -draw.choice([4, 5, 6, 9])):  # every fifth word, or more, or fewer
+            copy[at : at + 1] = draw.choice([["changed"], ["added", copy[at]], []])
+        texts.append(draw.choices(common, k=30) + copy + draw.choices(common, k=30))
+    expected = set()
+    for i, text in enumerate(texts):
+        for k, item in enumerate(items):
+            number = {w: n for n, w in enumerate({*text, *item})}
+            score, _ = decontamination.align(*(np.array([number[w] for w in words]) for words in (text, item)))
+            if score / len(item) >= decontamination.MIN_SIMILARITY:
+                expected.add((i, k))
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{key} long, text string")
+    found = decontamination.find_leaks(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and 20 < len(expected) < len(texts)
+
+
+def test_large_benchmarks_are_searched_for_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 40)
+    draw = random.Random(9)
+    items = [" ".join(_words(draw, 15)) for _ in range(12)]
+    documents = spark.createDataFrame([*enumerate(items), (50, "clean")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(12)]
+    assert [r.doc_id for r in decontamination.without_leaks(documents, benchmark).collect()] == [50]
+
+
+def test_items_without_spaces_are_found(spark):
+    item = "機械学習の評価では訓練に使わない文章を用いる必要がある"
+    documents = spark.createDataFrame([(1, f"前置き。{item}。後書き"), (2, "評価では別の文章を読む")], "doc_id long, text string")
+    found = decontamination.find_leaks(documents, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
+
+
 def test_an_edited_copy_is_found_however_many_documents_hold_its_item(spark):
     item = _words(random.Random(6), 15)
     edited = " ".join("changed" if i in (4, 10) else w for i, w in enumerate(item))  # words 6 to 10 stay together
@@ -146,18 +186,24 @@ def test_mix_meets_targets_and_follows_the_schedule(spark):
 def test_mix_of_small_sources_keeps_documents_whole(spark):
     draw = random.Random(7)
     rows = [(i, "\n  ".join(_words(draw, draw.randint(8, 12))), f"s{i % 20:02}") for i in range(200)]
-    rows.append((900, "\n\t".join(_words(draw, 1000)), "t"))  # too large to be left out or used twice
+    rows.append((900, "\n\t".join(_words(draw, 1000)), "t"))
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
     schedule = mixing.ramped_schedule(documents)
     texts = {i: t for i, t, _ in rows}
     mixed = mixing.mix_documents(documents, schedule, whole=True).collect()
-    assert all(r.text == texts[r.doc_id] for r in mixed if r.doc_id != 900)
-    assert all(texts[r.doc_id].startswith(r.text) and len(r.text.split()) == r.words for r in mixed)
+    assert all(r.text == texts[r.doc_id] and len(r.text.split()) == r.words for r in mixed)
     plan = mixing.plan_mix(documents, schedule, whole=True).collect()
     assert sum(r.words for r in mixed) == sum(r.taken for r in plan)
     for source in {r.source for r in plan}:
         own = [r for r in plan if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= (1 if source == "t" else 6.5)
+        assert abs(sum(r.taken for r in own) - own[0].target) <= (500 if source == "t" else 6.5)
+
+
+def test_rows_without_ids_stay_in_the_mix(spark):
+    rows = [(None, "one two", "a"), (None, "three", "a"), (1, "four", "a"), (2, None, "a"), (3, "five six", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("own"))
+    mixed = mixing.mix_documents(documents, mixing.ramped_schedule(documents), total_share=2.0, whole=True)
+    assert {r.text for r in mixed.collect()} == {"one two", "three", "four", "five six"}
 
 
 def test_documents_are_due_as_the_weight_line_says(spark):
