@@ -37,7 +37,7 @@ COUNTERS = 50_000
 CROWD = 200
 BLOCK_DOCUMENTS = 500
 _WORDS = SIGNATURE_BITS // 64
-_SET = "n int, id string, signature array<bigint>, prefix array<bigint>"
+_SET = "n int, id string, signature array<bigint>, fine array<bigint>, prefix array<bigint>"
 
 
 def shingle_set(text: str | None, shingle: int) -> np.ndarray:
@@ -64,10 +64,26 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray, order: int, percent: int)
     return shingles[np.argpartition(place, size - 1)[:size]]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``SIGNATURE_BITS`` slots, whether an odd number of shingles falls into it."""
-    odd = np.bincount((shingles % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def signature(shingles: np.ndarray, bits: int = SIGNATURE_BITS) -> np.ndarray:
+    """For each of ``bits`` slots, whether an odd number of shingles falls into it.
+
+    Two sets differ in at least as many shingles as their signatures differ in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def fine_signature(shingles: np.ndarray) -> np.ndarray:
+    """A signature with at least four slots for each shingle, so that it bounds large sets closely too."""
+    return signature(shingles, max(SIGNATURE_BITS, 1 << (4 * len(shingles)).bit_length()))
+
+
+def differing_bits(a: np.ndarray, b: np.ndarray) -> int:
+    """In how many bits two signatures differ; the longer one is folded to the length of the other."""
+    while len(a) != len(b):
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
 
 
 def _counted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,28 +140,33 @@ def _described(text: Column, shingle: int, frequent: np.ndarray, percent: int) -
         for text in texts:
             found = shingle_set(text.as_py(), shingle)
             first = prefix(found, frequent, 0, percent)
-            rows.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), signature(found), first.view(np.int64)))
-        kinds = (pa.int32(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        columns = zip(*rows) if rows else ((),) * 4
+            same = xxhash.xxh3_128_hexdigest(found.tobytes())
+            rows.append((len(found), same, signature(found), fine_signature(found), first.view(np.int64)))
+        kinds = (pa.int32(), pa.string(), *[pa.list_(pa.int64())] * 3)
+        columns = zip(*rows) if rows else ((),) * 5
         return pa.StructArray.from_arrays(
-            [pa.array(c, type=k) for c, k in zip(columns, kinds)], ["n", "id", "signature", "prefix"]
+            [pa.array(c, type=k) for c, k in zip(columns, kinds)], ["n", "id", "signature", "fine", "prefix"]
         )
 
     return describe(text)
 
 
-def _sets(text: Column, shingle: int, frequent: np.ndarray, percent: int) -> Column:
-    """The whole set of each text, and its prefixes in the orders after the first."""
+def _linked(one: Column, other: Column, shingle: int, frequent: np.ndarray, percent: int) -> Column:
+    """Whether two texts share a prefix shingle under every order after the first, and are similar enough."""
 
-    @F.arrow_udf("shingles array<bigint>, prefixes array<array<bigint>>")
-    def list_(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(t.as_py(), shingle) for t in texts]
-        prefixes = [[prefix(s, frequent, order, percent).view(np.int64) for order in range(1, ORDERS)] for s in sets]
-        numbers = pa.list_(pa.int64())
-        columns = [pa.array([s.view(np.int64) for s in sets], numbers), pa.array(prefixes, pa.list_(numbers))]
-        return pa.StructArray.from_arrays(columns, ["shingles", "prefixes"])
+    def linked(a: np.ndarray, b: np.ndarray) -> bool:
+        for order in range(1, ORDERS):
+            if not np.intersect1d(*(prefix(s, frequent, order, percent) for s in (a, b)), assume_unique=True).size:
+                return False
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * both >= percent * (len(a) + len(b) - both)
 
-    return list_(text)
+    @F.arrow_udf("boolean")
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = ((shingle_set(t.as_py(), shingle) for t in pair) for pair in zip(ones, others))
+        return pa.array([linked(*pair) for pair in pairs], pa.bool_())
+
+    return compare(one, other)
 
 
 def near_signatures(group: pd.DataFrame, percent: int, every: bool) -> pd.DataFrame:
@@ -159,10 +180,11 @@ def near_signatures(group: pd.DataFrame, percent: int, every: bool) -> pd.DataFr
     signatures = np.stack(group["signature"].to_list()).astype(np.int64).view(np.uint64)
     across = part.min() != part.max()
     pairs = []
-    for i in range(1, len(nodes)):
-        bits = np.bitwise_count(signatures[:i] ^ signatures[i]).sum(axis=1, dtype=np.int64)
-        near = bits * (100 + percent) <= (sizes[:i] + sizes[i]) * (100 - percent)
-        near &= (component[:i] != component[i]) & (not across or part[:i] != part[i])
+    for i in range(len(nodes)):
+        until = i if every else len(nodes)
+        bits = np.bitwise_count(signatures[:until] ^ signatures[i]).sum(axis=1, dtype=np.int64)
+        near = bits * (100 + percent) <= (sizes[:until] + sizes[i]) * (100 - percent)
+        near &= (component[:until] != component[i]) & (not across or part[:until] != part[i])
         found = np.flatnonzero(near)
         if len(found) and not every:
             found = np.unique([found[0], found[bits[found].argmin()]])
@@ -198,24 +220,35 @@ def candidate_pairs(met: DataFrame, percent: int, every: bool) -> DataFrame:
     pairs = met_in_few.unionByName(met_in_crowds)
     if every:
         return pairs.select("a", "b").distinct()
-    partners = pairs.groupBy("b").agg(F.min("a").alias("first"), F.min(F.struct("bits", "a")).alias("nearest"))
-    return partners.select(F.explode(F.array_distinct(F.array("first", "nearest.a"))).alias("a"), "b")
-
-
-def linked_pairs(candidates: DataFrame, documents: DataFrame, sets: Callable[[Column], Column], percent: int) -> DataFrame:
-    """The candidates that share a prefix shingle under every other order too, and are similar enough."""
-    candidates = store(candidates, "candidate-pairs")
-    ends = store(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
-    found = documents.join(ends, "doc_id", "left_semi").select("doc_id", sets(F.col("text")).alias("s"))
-    found = store(found, "compared-sets")
-    compared = candidates
-    for end in ("a", "b"):
-        compared = compared.join(found.select(F.col("doc_id").alias(end), F.col("s").alias(f"of_{end}")), end)
-    for order in range(ORDERS - 1):
-        compared = compared.where(F.arrays_overlap(F.col("of_a.prefixes")[order], F.col("of_b.prefixes")[order]))
-    both = F.size(F.array_intersect("of_a.shingles", "of_b.shingles"))
-    either = F.size("of_a.shingles") + F.size("of_b.shingles") - both
-    return store(compared.where(100 * both >= percent * either).select("a", "b"), "linked-pairs")
+    both_ways = pairs.select(F.explode(F.array(F.struct("a", "b", "bits"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "bits"))))
+    both_ways = both_ways.select("col.*")
+    partners = both_ways.groupBy("b").agg(F.min("a").alias("first"), F.min(F.struct("bits", "a")).alias("nearest"))
+    chosen = partners.select(F.explode(F.array("first", "nearest.a")).alias("a"), "b")
+    return chosen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def linked_pairs(
+    candidates: DataFrame, documents: DataFrame, described: DataFrame, linked: Callable[[Column, Column], Column], percent: int
+) -> DataFrame:
+    """The candidates whose texts are linked; only texts of pairs with close fine signatures are moved."""
+
+    @F.arrow_udf("boolean")
+    def close(ones: pa.Array, others: pa.Array, sizes: pa.Array) -> pa.Array:
+        bits = (differing_bits(*(x.values.to_numpy() for x in pair)) for pair in zip(ones, others))
+        return pa.array([b * (100 + percent) <= n * (100 - percent) for b, n in zip(bits, sizes.to_pylist())], pa.bool_())
+
+    def with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(rows.select(F.col("node").alias(end), F.struct("*").alias(f"of_{end}")), end)
+        return pairs
+
+    pairs = with_both(candidates, described.select("node", "n", "fine"))
+    pairs = pairs.where(close("of_a.fine", "of_b.fine", F.col("of_a.n") + F.col("of_b.n"))).select("a", "b")
+    pairs = store(pairs, "close-pairs")
+    ends = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
+    texts = store(documents.join(ends, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), "text"), "compared-texts")
+    compared = with_both(pairs, texts).where(linked(F.col("of_a.text"), F.col("of_b.text")))
+    return store(compared.select("a", "b").distinct(), "linked-pairs")
 
 
 def linked_sets(documents: DataFrame, described: DataFrame, shingle: int, frequent: np.ndarray, percent: int) -> DataFrame:
@@ -229,12 +262,12 @@ def linked_sets(documents: DataFrame, described: DataFrame, shingle: int, freque
     met = described.select("node", F.explode("prefix").alias("shingle")).withColumn("members", F.count("*").over(token))
     met = met.where("members > 1").join(described.select("node", "n", "signature"), "node")
     met = store(met, "met-on-shingles")
-    sets = lambda text: _sets(text, shingle, frequent, percent)
+    linked = lambda one, other: _linked(one, other, shingle, frequent, percent)
     likely = candidate_pairs(met.withColumn("component", F.col("node")), percent, every=False)
-    links = linked_pairs(likely, documents, sets, percent)
+    links = linked_pairs(likely, documents, described, linked, percent)
     groups = store(connected_components(links), "connected-documents")
     apart = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return links.unionByName(linked_pairs(candidate_pairs(apart, percent, every=True), documents, sets, percent))
+    return links.unionByName(linked_pairs(candidate_pairs(apart, percent, every=True), documents, described, linked, percent))
 
 
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -249,7 +282,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     frequent = frequent_shingles(documents, shingle)
     described = documents.select("doc_id", _described(F.col("text"), shingle, frequent, percent).alias("s"))
     described = store(described.select("doc_id", "s.*"), "shingle-sets")
-    first = F.min_by(F.struct("n", "signature", "prefix"), "doc_id")
+    first = F.min_by(F.struct("n", "signature", "fine", "prefix"), "doc_id")
     distinct = described.where("n > 0 and doc_id is not null").groupBy("id")
     distinct = distinct.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), first.alias("s"))
     distinct = store(distinct.select("id", "node", "copies", "s.*"), "distinct-shingle-sets")
