@@ -7,7 +7,9 @@ a prefix shingle under each of ``ORDERS`` different ones.  Documents meet on the
 first order; the others are checked before the sets themselves are compared.
 
 Every order puts the most frequent shingles last, so that a line that very many documents hold
-does not bring them together.  A signature of ``SIGNATURE_BITS`` bits, one for each odd number of
+does not bring them together.  The first order also ranks shingles by how many sets hold them, the
+rarest first: most documents then have a prefix of shingles that nobody else has, and meet no one.
+To keep this cheap, only every few shingles are counted, and these come before all others.  A signature of ``SIGNATURE_BITS`` bits, one for each odd number of
 shingles hashed to it, bounds how much two sets differ and spares most comparisons.
 
 Only different sets are compared; copies share one.  Pairs within a group of near copies are not
@@ -37,7 +39,8 @@ COUNTERS = 50_000
 CROWD = 200
 BLOCK_DOCUMENTS = 500
 _WORDS = SIGNATURE_BITS // 64
-_SET = "n int, id string, signature array<bigint>, fine array<bigint>, prefix array<bigint>"
+_BLOCK = "struct<shingles: array<bigint>, left_out: int>"
+_SET = f"n int, id string, signature array<bigint>, fine array<bigint>, blocks array<{_BLOCK}>"
 
 
 def shingle_set(text: str | None, shingle: int) -> np.ndarray:
@@ -50,20 +53,53 @@ def shingle_set(text: str | None, shingle: int) -> np.ndarray:
     return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, runs), dtype=np.uint64))
 
 
-def prefix(shingles: np.ndarray, frequent: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The first shingles of a set in one order: so many that any linked set holds one of them.
+def _prefix_size(size: int, percent: int) -> int:
+    """How many first shingles of a set any linked set must hold one of."""
+    return min(size, size - -(-percent * size // 100) + 1)
 
-    ``frequent`` shingles come last in every order.
-    """
-    size = len(shingles) - -(-percent * len(shingles) // 100) + 1
-    if size > len(shingles):
-        return shingles
+
+def _among(shingles: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which of the shingles are in ``chosen``, which is sorted."""
+    if not len(chosen):
+        return np.zeros(len(shingles), dtype=bool)
+    return chosen[np.minimum(np.searchsorted(chosen, shingles), len(chosen) - 1)] == shingles
+
+
+def _mixed(shingles: np.ndarray, order: int) -> np.ndarray:
+    """A 63-bit place for each shingle, different for each order."""
     place = (shingles ^ np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15 + 2 * order)
-    place = (place ^ (place >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(1)
-    place[np.isin(shingles, frequent, assume_unique=True)] |= np.uint64(1 << 63)
+    return (place ^ (place >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(1)
+
+
+def prefix(shingles: np.ndarray, frequent: np.ndarray, order: int, percent: int) -> np.ndarray:
+    """The first shingles of a set in one of the orders after the first; ``frequent`` ones come last."""
+    size = _prefix_size(len(shingles), percent)
+    if size == len(shingles):
+        return shingles
+    place = _mixed(shingles, order)
+    place[_among(shingles, frequent)] |= np.uint64(1 << 63)
     return shingles[np.argpartition(place, size - 1)[:size]]
 
 
+def prefix_blocks(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """The blocks of the first order that a set's prefix reaches into.
+
+    The first block holds a fixed share of all shingles, about twice as many as a prefix needs; the second
+    one the others, and the third one the ``frequent``.  Each comes with how many of its most common
+    shingles are left out of the prefix.
+    """
+    room = _prefix_size(len(shingles), percent)
+    every = max(1, 50 // max(1, 100 - percent))
+    sampled = _mixed(shingles, 0) % np.uint64(every) == 0
+    block = np.where(_among(shingles, frequent), 2, np.where(sampled, 0, 1))
+    blocks = []
+    for held in (shingles[block == b] for b in range(3)):
+        if room > 0 and len(held):
+            blocks.append((held, max(0, len(held) - room)))
+            room -= len(held)
+    return blocks
+
+
 def signature(shingles: np.ndarray, bits: int = SIGNATURE_BITS) -> np.ndarray:
     """For each of ``bits`` slots, whether an odd number of shingles falls into it.
 
@@ -74,8 +110,8 @@ def signature(shingles: np.ndarray, bits: int = SIGNATURE_BITS) -> np.ndarray:
 
 
 def fine_signature(shingles: np.ndarray) -> np.ndarray:
-    """A signature with at least four slots for each shingle, so that it bounds large sets closely too."""
-    return signature(shingles, max(SIGNATURE_BITS, 1 << (4 * len(shingles)).bit_length()))
+    """A signature with at least one slot for each shingle, so that it bounds large sets closely too."""
+    return signature(shingles, max(SIGNATURE_BITS, 1 << len(shingles).bit_length()))
 
 
 def differing_bits(a: np.ndarray, b: np.ndarray) -> int:
@@ -132,25 +168,39 @@ def frequent_shingles(documents: DataFrame, shingle: int) -> np.ndarray:
 
 
 def _described(text: Column, shingle: int, frequent: np.ndarray, percent: int) -> Column:
-    """Size, identity, signature and first prefix of each text's set."""
+    """Size, identity and signatures of each text's set, and the blocks that its first prefix lies in."""
 
     @F.arrow_udf(_SET)
     def describe(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
             found = shingle_set(text.as_py(), shingle)
-            first = prefix(found, frequent, 0, percent)
+            blocks = [(b.view(np.int64), out) for b, out in prefix_blocks(found, frequent, percent)]
             same = xxhash.xxh3_128_hexdigest(found.tobytes())
-            rows.append((len(found), same, signature(found), fine_signature(found), first.view(np.int64)))
-        kinds = (pa.int32(), pa.string(), *[pa.list_(pa.int64())] * 3)
+            rows.append((len(found), same, signature(found), fine_signature(found), blocks))
+        longs = pa.list_(pa.int64())
+        block = pa.struct([("shingles", longs), ("left_out", pa.int32())])
         columns = zip(*rows) if rows else ((),) * 5
         return pa.StructArray.from_arrays(
-            [pa.array(c, type=k) for c, k in zip(columns, kinds)], ["n", "id", "signature", "fine", "prefix"]
+            [pa.array(c, type=k) for c, k in zip(columns, (pa.int32(), pa.string(), longs, longs, pa.list_(block)))],
+            ["n", "id", "signature", "fine", "blocks"],
         )
 
     return describe(text)
 
 
+def first_prefixes(described: DataFrame) -> DataFrame:
+    """``(node, shingle)`` for the shingles of each set's first prefix that some other set may share.
+
+    Within its block, a set leaves out the shingles that most sets hold.
+    """
+    blocks = described.select("node", F.posexplode("blocks").alias("block", "of"))
+    held = blocks.select("node", "block", "of.left_out", F.explode("of.shingles").alias("shingle"))
+    shared = held.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
+    commonest = Window.partitionBy("node", "block").orderBy(F.desc("sets"), "shingle")
+    return shared.withColumn("place", F.row_number().over(commonest)).where("place > left_out").select("node", "shingle")
+
+
 def _linked(one: Column, other: Column, shingle: int, frequent: np.ndarray, percent: int) -> Column:
     """Whether two texts share a prefix shingle under every order after the first, and are similar enough."""
 
@@ -259,7 +309,7 @@ def linked_sets(documents: DataFrame, described: DataFrame, shingle: int, freque
     candidate pair that the first has not connected.
     """
     token = Window.partitionBy("shingle")
-    met = described.select("node", F.explode("prefix").alias("shingle")).withColumn("members", F.count("*").over(token))
+    met = first_prefixes(described).withColumn("members", F.count("*").over(token))
     met = met.where("members > 1").join(described.select("node", "n", "signature"), "node")
     met = store(met, "met-on-shingles")
     linked = lambda one, other: _linked(one, other, shingle, frequent, percent)
@@ -267,6 +317,8 @@ def linked_sets(documents: DataFrame, described: DataFrame, shingle: int, freque
     links = linked_pairs(likely, documents, described, linked, percent)
     groups = store(connected_components(links), "connected-documents")
     apart = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = F.min("component").over(token) != F.max("component").over(token)
+    apart = store(apart.withColumn("several", several).where("several").drop("several"), "met-apart")
     return links.unionByName(linked_pairs(candidate_pairs(apart, percent, every=True), documents, described, linked, percent))
 
 
@@ -282,7 +334,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     frequent = frequent_shingles(documents, shingle)
     described = documents.select("doc_id", _described(F.col("text"), shingle, frequent, percent).alias("s"))
     described = store(described.select("doc_id", "s.*"), "shingle-sets")
-    first = F.min_by(F.struct("n", "signature", "fine", "prefix"), "doc_id")
+    first = F.min_by(F.struct("n", "signature", "fine", "blocks"), "doc_id")
     distinct = described.where("n > 0 and doc_id is not null").groupBy("id")
     distinct = distinct.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), first.alias("s"))
     distinct = store(distinct.select("id", "node", "copies", "s.*"), "distinct-shingle-sets")
