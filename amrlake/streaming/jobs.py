@@ -43,7 +43,8 @@ def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
     return reader.parquet(source)
 
 
-def _run_available(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Process what has landed since the last run of the query that keeps its progress in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -65,7 +66,7 @@ def stream_load_records(
     committed batches only.  Repeated input rows stay repeated.
     """
     records = normalize_records(raw_stream(spark, source, max_files_per_trigger), pathogens)
-    _run_available(records.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
+    run_available(records.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
     return spark.read.schema(schemas.RECORDS).parquet(table_path)
 
 
@@ -129,7 +130,7 @@ def stream_organism_counts(
     """
     lab = normalize_records(raw_stream(spark, source, max_files_per_trigger), pathogens)
     records = lab.groupBy("organism").agg(F.count(F.lit(1)).alias("records"))
-    _run_available(
+    run_available(
         records.writeStream.outputMode("update").foreachBatch(_log_writer(f"{out_root}/records")),
         f"{checkpoint}/records",
     )
@@ -143,7 +144,7 @@ def stream_organism_counts(
     def new_per_organism(batch: DataFrame) -> DataFrame:
         return batch.filter("_new").groupBy("organism").agg(F.count(F.lit(1)).alias("new_isolates"))
 
-    _run_available(
+    run_available(
         isolates.writeStream.outputMode("update").foreachBatch(
             _log_writer(f"{out_root}/isolates", new_per_organism)
         ),
@@ -209,7 +210,7 @@ def stream_snapshot_day_counts(
     labelled = label_organisms(raw.withColumn("_taxon", lenient_long("taxon_id")), pathogens, key="_taxon")
     rows = labelled.select("id", utc_date("fetched_at").alias("fetch_day"), "organism", is_lab().alias("is_lab"))
     per_day = rows.filter("is_lab").groupBy("fetch_day", "organism").agg(F.count(F.lit(1)).alias("records"))
-    _run_available(
+    run_available(
         per_day.writeStream.outputMode("update").foreachBatch(_log_writer(f"{out_root}/records")),
         f"{checkpoint}/records",
     )
@@ -217,7 +218,7 @@ def stream_snapshot_day_counts(
         F.min("fetch_day").alias("first_day"),
         F.collect_set(F.when(F.col("is_lab"), F.struct("fetch_day", "organism"))).alias("lab_pairs"),
     )
-    _run_available(
+    run_available(
         per_id.writeStream.outputMode("update").foreachBatch(_log_writer(f"{out_root}/ids")),
         f"{checkpoint}/ids",
     )
@@ -301,7 +302,7 @@ def stream_dedup_records(
             f"{out_root}/deliveries/batch_id={batch_id}"
         )
 
-    _run_available(per_id.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_available(per_id.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return dedup_result(spark, out_root)
 
 
