@@ -5,7 +5,7 @@ SELECT
     round(min(r.measurement_value) * 100) / 100 AS mic_min,
     round(median(r.measurement_value) * 100) / 100 AS mic_median,
     round(max(r.measurement_value) * 100) / 100 AS mic_max,
-    round(avg(r.measurement_value) * 100) / 100 AS mic_mean
+    round(favg(r.measurement_value) * 100) / 100 AS mic_mean
 FROM records AS r
 WHERE r.measurement_value IS NOT NULL
   AND EXISTS (

@@ -20,7 +20,7 @@ WITH days AS (
     QUALIFY row_number() OVER (PARTITION BY as_of, organism ORDER BY count(*) DESC, antibiotic NULLS LAST) <= 10
 ), valued AS (
     SELECT as_of, organism, antibiotic, count(*) AS n, min(measurement_value) AS low, median(measurement_value) AS middle,
-        max(measurement_value) AS high, avg(measurement_value) AS mean
+        max(measurement_value) AS high, favg(measurement_value) AS mean
     FROM r WHERE measurement_value IS NOT NULL GROUP BY ALL
 ), q3 AS (
     SELECT * FROM valued WHERE n >= 50

@@ -3,7 +3,7 @@ SELECT
     antibiotic,
     count(*) AS times_tested,
     count(measurement_value) AS has_mic_value,
-    round(avg(measurement_value) * 100) / 100 AS mean_mic,
+    round(favg(measurement_value) * 100) / 100 AS mean_mic,
     round(median(measurement_value) * 100) / 100 AS median_mic
 FROM records
 WHERE measurement_value IS NOT NULL
