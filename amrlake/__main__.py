@@ -6,7 +6,9 @@
     python -m amrlake query records_over_time --root /data/amr --stored /warehouse/amr_records \\
         --organism "Klebsiella pneumoniae" --years 2015 2024
     python -m amrlake refresh --root /data/amr
+    python -m amrlake refresh --root /data/amr --live https://host/genome_amr/ https://host/genome/ --snapshots /data/downloads
 
+A refresh replays the recorded pages of ``--root``, or with ``--live`` asks the record and metadata services.
 Results are shown, or written as Parquet with ``--out``.  Set
 ``spark.checkpoint.dir`` (for example with ``--conf`` on ``spark-submit``) to a
 shared folder for the queries that store tables.
@@ -20,7 +22,10 @@ import sys
 
 from amrlake import queries
 from amrlake.operators.core import DEFAULT_YEARS, Selection
-from amrlake.session import build_session
+from amrlake.plans.refresh import live_refresh
+from amrlake.session import build_session, run_folder
+from amrlake.sources.keyed_fetch import HttpTransport
+from amrlake.sources.tables import Tables
 
 
 def query_names() -> list[str]:
@@ -52,8 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--stored", help="folder of a stored record table to read instead of the raw table")
     run.add_argument("--organism", action="append", help="organism of a dashboard panel; may be repeated")
     run.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="years of a dashboard panel")
-    refresh = sub.add_parser("refresh", help="download replay, load, metadata, enrichment and reports")
+    refresh = sub.add_parser("refresh", help="download or replay, load, metadata, enrichment and reports")
     refresh.add_argument("--root", required=True)
+    refresh.add_argument("--live", nargs=2, metavar=("RECORDS_URL", "METADATA_URL"), help="download from these services")
+    refresh.add_argument("--snapshots", help="with --live: folder that keeps the downloaded snapshots of all refreshes")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -65,6 +72,12 @@ def main(argv: list[str] | None = None) -> int:
         if unknown:
             parser.error(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     spark = build_session()
+    if args.command == "refresh" and args.live:
+        records_url, metadata_url = args.live
+        tables, transport = Tables(spark, args.root), HttpTransport(metadata_url)
+        folder = run_folder(spark, "refresh")
+        live_refresh(spark, tables, folder, transport, args.snapshots, {"base_url": records_url}).show(100, truncate=False)
+        return 0
     if args.command == "refresh":
         queries.refresh_all(spark, args.root).show(truncate=False)
         return 0

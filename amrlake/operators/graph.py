@@ -16,6 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest node seen (alternating stars).  The number of links never grows, and the rounds
     needed grow with the logarithm of the component size.  A link of a node to itself, or
     with a NULL end, connects nothing and is ignored.
+
+    The centre of a large group has very many links.  What each round joins them to is stored first, so
+    that Spark can split the centre's links over several tasks.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     seen = None
@@ -34,12 +37,12 @@ def _point_larger(edges: DataFrame) -> DataFrame:
     """Each node's larger neighbours, linked to the smallest of the node and its neighbours."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.join(store(least, "least-neighbours"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _point_smaller(edges: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours, linked to the smallest of those neighbours."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    least = store(edges.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
     others = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return others.unionByName(least.select("a", F.col("least").alias("b")))
 

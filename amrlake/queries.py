@@ -15,9 +15,8 @@ records from the raw table again.  The dashboard panels take a ``selection`` of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from amrlake.operators import DEFAULT_SELECTION, Selection, union_all
+from amrlake.operators import DEFAULT_SELECTION, Selection
 from amrlake.plans import (
     as_of,
     geography,
@@ -30,6 +29,7 @@ from amrlake.plans import (
     past_reports as past,
     publishing,
     quality,
+    refresh,
     reports,
     resistance,
     surveillance,
@@ -41,7 +41,7 @@ from amrlake.plans.history import record_history as history_of
 from amrlake.plans.records import latest_records_at, records_at
 from amrlake.session import run_folder
 from amrlake.sources import pages as page_ops
-from amrlake.sources.snapshots import read_snapshots, snapshot_rows, write_json_snapshots
+from amrlake.sources.snapshots import snapshot_rows, write_json_snapshots
 from amrlake.sources.storage import VersionedTable, read_stored, replace_table
 from amrlake.sources.tables import Tables
 
@@ -571,40 +571,4 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     reports (download totals, file yields, empty fields, country coverage) are outputs too, named
     ``check_...``.
     """
-    tables = Tables(spark, root)
-    folder = run_folder(spark, "refresh")
-    ingested = jobs.run_ingest(spark, tables.api_pages, tables.pathogens, f"{folder}/snapshots", f"{folder}/work")
-    loaded = jobs.run_load(spark, f"{folder}/snapshots", tables.pathogens, f"{folder}/records")
-    metadata, enriched = jobs.run_enrich(spark, loaded.records, f"{folder}/metadata", fetched=tables.genome_metadata)
-    exported = jobs.write_reports(spark, loaded.records, tables.drug_panels, f"{folder}/reports")
-    checks = {
-        "crawls": ingested.crawls,
-        "ingest_summary": ingested.per_pathogen,
-        "file_yield": loaded.file_yield,
-        "null_profile": loaded.null_profile,
-        "load_check": loaded.load_check,
-        "enrichment_plan": metadata.plan,
-        "metadata_coverage": metadata.coverage,
-        "top_metadata_countries": metadata.top_countries,
-        "enrichment_coverage": enriched.coverage,
-        "top_record_countries": enriched.top_countries,
-    }
-
-    def output(name: str, df: DataFrame, path: str | None) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("output"), "rows", F.lit(path).cast("string").alias("folder")
-        )
-
-    outputs = [
-        output("snapshot_rows", read_snapshots(spark, f"{folder}/snapshots"), f"{folder}/snapshots"),
-        output("records", loaded.records, f"{folder}/records"),
-        output("genome_metadata", metadata.dimension, f"{folder}/metadata"),
-        output("amr_enriched", enriched.view, None),
-        exported.select(
-            F.col("report").alias("output"), "rows", F.concat(F.lit(f"{folder}/reports/"), "report").alias("folder")
-        ),
-    ]
-    for name, check in checks.items():
-        path = f"{folder}/checks/{name}"
-        outputs.append(output(f"check_{name}", replace_table(spark, check, path), path))
-    return union_all(*outputs)
+    return refresh.replay_refresh(spark, Tables(spark, root), run_folder(spark, "refresh"))

@@ -51,3 +51,32 @@ def test_download_job_writes_snapshots(spark, tmp_path):
     assert totals["Klebsiella pneumoniae"] == 1 and totals["Total"] == 1
     (row,) = read_snapshots(spark, f"{folder}/snap").collect()
     assert (row.id, row.taxon_id) == ("9", "573") and row.snapshot_file.startswith("K_pneumoniae_amr_")
+
+
+class MetadataService:
+    """Answers every id with made-up metadata."""
+
+    def fetch(self, ids, fields):
+        return [{"genome_id": i, "isolation_country": "Kenya"} for i in ids]
+
+
+def test_live_refresh_goes_from_the_services_to_the_reports(spark, sf_small, tmp_path):
+    from amrlake.plans.refresh import live_refresh
+    from amrlake.session import run_folder
+    from amrlake.sources.tables import Tables
+
+    # Made-up pages for one taxon; the service knows none of the others.
+    record = {"taxon_id": 573, "evidence": "Laboratory Method", "measurement_value": 0.50, "antibiotic": "meropenem"}
+    bodies = [[{"id": "1", "genome_id": "573.1", **record}], [{"id": "2", "genome_id": "573.2", **record}]]
+    path = tmp_path / "pages.json"
+    path.write_text(json.dumps({
+        "573|*": {"status": 200, "next_cursor": "a", "body": json.dumps(bodies[0])},
+        "573|a": {"status": 200, "next_cursor": None, "body": json.dumps(bodies[1])},
+    }))
+    options = {"transport": "recorded_transport:make", "recorded_pages": str(path), "pause": 0, "on_error": "skip"}
+    folder = run_folder(spark, "test-live")
+    tables = Tables(spark, sf_small)
+    outputs = live_refresh(spark, tables, folder, MetadataService(), f"{folder}/kept", page_options=options)
+    rows = {r.output: r.rows for r in outputs.collect()}
+    assert (rows["snapshot_rows"], rows["records"], rows["genome_metadata"], rows["amr_enriched"]) == (2, 2, 2, 2)
+    assert rows["q1_records_by_organism"] == 1 and rows["check_ingest_summary"] > 1
