@@ -6,11 +6,13 @@ record that has the payload.
 
 The reader goes through an archive once.  It inflates a member bit by bit, frames the record
 by its content length, and checks the digests of block and payload; a record that is cut off
-or altered raises :class:`DamagedRecord`.  It holds one record at a time.
+or altered raises :class:`DamagedRecord`.  It holds one record at a time.  Archives of other
+writers are read too: any record type and id, and digests in hex or base 32.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -22,7 +24,7 @@ from typing import BinaryIO
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amrlake.session import run_folder
@@ -31,6 +33,7 @@ from amrlake.sources.storage import store
 MIN_SHARED_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 _CHUNK = 1 << 16
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -52,8 +55,8 @@ def _page_urn(page_id: int) -> str:
     return f"<urn:page:{page_id}>"
 
 
-def _page_number(urn: str) -> int:
-    return int(urn.strip("<>").rpartition(":")[2])
+def _page_number(urn: str) -> Column:
+    return F.regexp_extract(urn, "^<urn:page:(-?[0-9]+)>$", 1).cast("long")
 
 
 def _head(first: str, fields: dict[str, str | int | None]) -> bytes:
@@ -165,7 +168,13 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def _check(kind: str, expected: str | None, content: bytes) -> None:
-    if expected and expected != f"sha256:{hashlib.sha256(content).hexdigest()}":
+    """Compare content with a digest such as ``sha1:<base 32>``; digests of other algorithms are not checked."""
+    algorithm, _, value = (expected or "").partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in _DIGESTS:
+        return
+    found = hashlib.new(algorithm, content).digest()
+    if value.lower() != found.hex() and value.upper().rstrip("=") != base64.b32encode(found).decode().rstrip("="):
         raise DamagedRecord(f"the {kind} does not match its digest")
 
 
@@ -183,53 +192,68 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             raise DamagedRecord("the record's length is not its content length")
         block = bytes(data[end + 4 : end + 4 + size])
         _check("block", headers.get("warc-block-digest"), block)
-        http, _, payload = block.partition(b"\r\n\r\n")
-        if headers["warc-type"] == "response":
+        http, payload = b"", block
+        if headers.get("content-type", "").lower().startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
+        if headers["warc-type"] != "revisit":
             _check("payload", headers.get("warc-payload-digest"), payload)
         yield Record(headers, _fields(http), payload)
 
 
+RECORDS = (
+    "record_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string"
+)
+
+
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """What the listed archives say of each page, without the payloads.
+    """The records of the listed archives, without their payloads.
 
-    Returns ``page_id``, ``url``, ``payload_bytes``, ``payload_digest``, ``record_type`` and
-    ``refers_to``.  Each archive is read by one task.
+    Takes the name of each ``archive`` in ``folder`` and how many ``records`` it has; NULL if that is
+    not known.  Returns the columns of ``RECORDS`` with the values of the record's headers.
+    ``payload_bytes`` of a revisit is the size that its HTTP headers state, NULL if they don't.  Each archive
+    is read by one task.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, path = fs.FileSystem.from_uri(folder)
-        columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+        columns = [column.split()[0] for column in RECORDS.split(", ")]
         for batch in batches:
             for name, expected in zip(batch["archive"], batch["records"]):
                 rows, count = [], 0
                 with files.open_input_stream(f"{path}/{name}", compression=None) as stream:
                     for record in read_records(stream):
-                        rows.append(_page_row(record))
+                        rows.append(_record_row(record))
                         count += 1
                         if len(rows) == 10_000:
-                            yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                            yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
                             rows = []
-                if count != expected:
+                if pd.notna(expected) and count != expected:
                     raise DamagedRecord(f"{name} has {count} of {expected} records")
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
 
-    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return archives.repartition(max(1, archives.count())).mapInPandas(read, schema)
+    return archives.repartition(max(1, archives.count())).mapInPandas(read, RECORDS)
 
 
-def _page_row(record: Record) -> tuple:
-    first = record.headers.get("warc-refers-to")
-    return (
-        _page_number(record.headers["warc-record-id"]),
-        record.headers.get("warc-target-uri"),
-        int(record.http_headers["content-length"]),
-        record.headers["warc-payload-digest"].removeprefix("sha256:"),
-        record.headers["warc-type"],
-        _page_number(first) if first else None,
-    )
+def _record_row(record: Record) -> tuple:
+    kind = record.headers["warc-type"]
+    stated = record.http_headers.get("content-length", "")
+    size = len(record.payload) if kind != "revisit" else int(stated) if stated.isdecimal() else None
+    named = (record.headers.get(f"warc-{name}") for name in ("record-id", "target-uri", "payload-digest", "refers-to"))
+    record_id, url, digest, refers_to = named
+    return record_id, url, kind, size, digest, refers_to
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
-    """Write pages to archives in the shared checkpoint folder and read them back."""
+    """Write pages to archives in the shared checkpoint folder and read them back.
+
+    Returns ``page_id``, ``url``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
+    """
     folder = run_folder(pages.sparkSession, "warc")
-    return read_archives(write_archives(pages, folder), folder)
+    return read_archives(write_archives(pages, folder), folder).select(
+        _page_number("record_id").alias("page_id"),
+        "url",
+        "payload_bytes",
+        F.replace("payload_digest", F.lit("sha256:"), F.lit("")).alias("payload_digest"),
+        "record_type",
+        _page_number("refers_to").alias("refers_to"),
+    )

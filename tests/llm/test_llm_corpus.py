@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
+import hashlib
 import io
 import random
 
@@ -124,6 +127,40 @@ def test_reader_frames_records_and_notices_damage():
         list(warc.read_records(io.BytesIO(archive[:-20])))
 
 
+def _foreign_record(kind: str, block: bytes, **fields: str) -> bytes:
+    """A record as other archive writers make it, with an id and content made up for the test."""
+    headers = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{kind}>", **fields, "Content-Length": str(len(block))}
+    head = "WARC/1.0\r\n" + "".join(f"{name.replace('_', '-')}: {value}\r\n" for name, value in headers.items())
+    return gzip.compress(head.encode() + b"\r\n" + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    page = b"<p>made up</p>"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(page).digest()).decode()
+    http = {"Content_Type": "application/http; msgtype=response", "WARC_Target_URI": "http://a/"}
+    response = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    records = [
+        _foreign_record("warcinfo", b"software: none\r\n", Content_Type="application/warc-fields"),
+        _foreign_record("request", b"GET / HTTP/1.1\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        _foreign_record("response", response + page, WARC_Payload_Digest=sha1, **http),
+        _foreign_record("revisit", response, WARC_Payload_Digest=sha1, WARC_Refers_To="<urn:uuid:response>", **http),
+        _foreign_record("metadata", b"", WARC_Block_Digest="unknown:1"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    listed = spark.createDataFrame([("crawl.warc.gz", None)], "archive string, records long")
+    found = [tuple(r)[1:] for r in warc.read_archives(listed, f"file://{tmp_path}").collect()]
+    assert found == [
+        (None, "warcinfo", 16, None, None),
+        (None, "request", 0, None, None),
+        ("http://a/", "response", len(page), sha1, None),
+        ("http://a/", "revisit", None, sha1, "<urn:uuid:response>"),
+        (None, "metadata", 0, None, None),
+    ]
+    altered = _foreign_record("response", response + b"other", WARC_Payload_Digest=sha1, **http)
+    with pytest.raises(warc.DamagedRecord):
+        list(warc.read_records(io.BytesIO(altered)))
+
+
 MESSAGES = "message string, parent string, role string, text string, score double"
 
 
