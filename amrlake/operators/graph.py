@@ -37,7 +37,8 @@ def _point_larger(edges: DataFrame) -> DataFrame:
     """Each node's larger neighbours, linked to the smallest of the node and its neighbours."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return both.join(store(least, "least-neighbours"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    linked = both.join(store(least, "least-neighbours"), "a").where("b > a")
+    return linked.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _point_smaller(edges: DataFrame) -> DataFrame:

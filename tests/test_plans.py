@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from amrlake import queries, schemas
-from amrlake.operators import Selection, conform_schema
+from amrlake.operators import Selection, conform_schema, graph
 from amrlake.plans.enrichment import enrich, latest_metadata
 from amrlake.plans.records import records_at
 from amrlake.sources.storage import replace_table, store
@@ -83,12 +84,9 @@ def test_selected_years_reach_the_scan_of_a_stored_table(spark, sf_small, tmp_pa
     assert picked.collect() == derived.collect()
 
 
-def test_a_hot_isolate_is_split_when_records_meet_metadata(spark):
-    isolate = F.when(F.col("id") % 3 == 0, "1280.9999999").otherwise(F.concat(F.lit("573."), F.col("id") % 5000))
-    rows = spark.range(120_000).select(isolate.alias("genome_id"), F.sha2(F.col("id").cast("string"), 256).alias("measurement"))
-    records = conform_schema(rows, schemas.RECORDS)
-    fetched = records.select("genome_id").distinct().withColumn("isolation_country", F.lit("Peru"))
-    dimension = store(latest_metadata(conform_schema(fetched, schemas.METADATA)), "hot-isolate-metadata")
+@pytest.fixture
+def splits_small_partitions(spark):
+    """Settings under which a skewed partition of a few hundred kilobytes is split."""
     changed = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -96,12 +94,29 @@ def test_a_hot_isolate_is_split_when_records_meet_metadata(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     before = {key: spark.conf.get(key) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        joined = enrich(store(records, "hot-isolate-records"), dimension)
-        assert len(joined.collect()) == 120_000
-        assert "SortMergeJoin(skew=true)" in plan_text(joined)
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_a_hot_isolate_is_split_when_records_meet_metadata(spark, splits_small_partitions):
+    isolate = F.when(F.col("id") % 3 == 0, "1280.9999999").otherwise(F.concat(F.lit("573."), F.col("id") % 5000))
+    rows = spark.range(120_000).select(isolate.alias("genome_id"), F.sha2(F.col("id").cast("string"), 256).alias("measurement"))
+    records = conform_schema(rows, schemas.RECORDS)
+    fetched = records.select("genome_id").distinct().withColumn("isolation_country", F.lit("Peru"))
+    dimension = store(latest_metadata(conform_schema(fetched, schemas.METADATA)), "hot-isolate-metadata")
+    joined = enrich(store(records, "hot-isolate-records"), dimension)
+    assert len(joined.collect()) == 120_000
+    assert "SortMergeJoin(skew=true)" in plan_text(joined)
+
+
+def test_the_centre_of_a_large_group_is_split_in_the_component_search(spark, splits_small_partitions):
+    others = spark.range(150_000).select(F.xxhash64("id").alias("id"))
+    below = others.select(F.col("id").alias("a"), F.lit(-(2**63)).alias("b"))
+    above = others.select(F.lit(2**63 - 1).alias("a"), F.col("id").alias("b"))
+    for edges, step in ((below, graph._point_larger), (above, graph._point_smaller)):
+        linked = step(store(edges, "star"))
+        linked.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(linked), step.__name__
