@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amrlake.plans.mic import isolate_mic_profile
@@ -221,29 +221,37 @@ def multidrug_patterns(records: DataFrame, min_isolates: int = 3, min_percent: i
     total = profiles.groupBy("organism").agg(F.count("*").alias("all_isolates"))
     least = F.greatest(F.lit(float(min_isolates)), F.col("all_isolates") * min_percent / 100)
     patterns = store(alike.agg(F.count("*").alias("n")), "drug-results")
+    listed = patterns.select("organism", F.explode("results.antibiotic").alias("drug")).groupBy("organism")
+    drugs = store(listed.agg(F.array_sort(F.collect_set("drug")).alias("drugs")), "tested-drugs")
     dealt = patterns.where(F.exists("results", lambda r: r["raised"])).select("organism", F.explode("results").alias("r"))
     firsts = dealt.where("r.raised").select("organism", F.col("r.antibiotic").alias("first")).distinct()
+
+    # A character per drug of the organism: far smaller in a task's memory than lists of names.
+    def outcome(drug: Column) -> Column:
+        raised = F.exists("results", lambda r: (r["antibiotic"] == drug) & r["raised"])
+        return F.when(raised, "2").when(F.array_contains("results.antibiotic", drug), "1").otherwise("0")
+
     by_first = (
-        patterns.withColumn("first", F.explode("results.antibiotic"))
+        patterns.join(drugs, "organism")
+        .withColumn("outcomes", F.array_join(F.transform("drugs", outcome), ""))
+        .select("organism", "drugs", "outcomes", "n", F.explode("results.antibiotic").alias("first"))
         .join(firsts, ["organism", "first"])
         .join(total.select("organism", least.alias("least")), "organism")
+        .select("organism", (F.array_position("drugs", F.col("first")) - 1).alias("place"), "outcomes", "n", "least")
     )
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        drugs = sorted({r["antibiotic"] for row in group["results"] for r in row})
-        place = {drug: i for i, drug in enumerate(drugs)}
-        tested, raised = np.zeros((2, len(group), len(drugs)), dtype=bool)
-        for i, row in enumerate(group["results"]):
-            for r in row:
-                tested[i, place[r["antibiotic"]]], raised[i, place[r["antibiotic"]]] = True, r["raised"]
+        outcomes = np.frombuffer("".join(group["outcomes"]).encode(), dtype="S1").reshape(len(group), -1)
+        tested, raised = outcomes != b"0", outcomes == b"2"
         weight, found = group["n"].to_numpy(), []
-        for inside in closed_sets(raised, weight, place[group["first"].iloc[0]], group["least"].iloc[0]):
+        for inside in closed_sets(raised, weight, group["place"].iloc[0], group["least"].iloc[0]):
             if inside.sum() > 1:
-                names = ";".join(d for d, held in zip(drugs, inside) if held)
                 counts = (weight[rows[:, inside].all(axis=1)].sum() for rows in (raised, tested))
-                found.append([group["organism"].iloc[0], names, *counts])
-        return pd.DataFrame(found, columns=["organism", "antibiotics", "isolates", "tested"])
+                found.append([group["organism"].iloc[0], np.flatnonzero(inside), *counts])
+        return pd.DataFrame(found, columns=["organism", "places", "isolates", "tested"])
 
-    return by_first.groupBy("organism", "first").applyInPandas(
-        search, "organism string, antibiotics string, isolates long, tested long"
+    sets = by_first.groupBy("organism", "place").applyInPandas(
+        search, "organism string, places array<int>, isolates long, tested long"
     )
+    names = F.array_join(F.transform("places", lambda place: F.get("drugs", place)), ";")
+    return sets.join(drugs, "organism").select("organism", names.alias("antibiotics"), "isolates", "tested")
