@@ -117,3 +117,16 @@ def test_large_json_snapshots_take_several_files_and_read_back_whole(spark, monk
     back = snapshots.read_json_snapshots(spark, folder)
     assert {r.snapshot_file for r in back.select("snapshot_file").collect()} == {name}
     assert sorted(r.id for r in back.collect()) == sorted(json.loads(i)["id"] for i in items)
+
+
+def test_json_snapshots_of_any_layout_read_back_record_by_record(spark, tmp_path):
+    # Made-up records; the last file breaks off inside its third record.
+    records = [{"id": "1", "pmid": [101, 102], "genome_name": 'a "b" {[ \n'}, {"id": 2, "extra": {"x": [{}]}}, {"id": "3"}]
+    indented = json.dumps(records, indent=2)
+    texts = {"A": indented, "B": json.dumps(records), "C": indented.replace("\n", "\r\n"), "D": indented[:-8]}
+    for prefix, text in texts.items():
+        (tmp_path / f"{prefix}_amr_20240108.json").write_text(text, newline="")
+    back = snapshots.read_json_snapshots(spark, str(tmp_path))
+    found = {(r.snapshot_file[0], r.id, r.pmid, r.genome_name) for r in back.collect()}
+    whole = [("1", "[101,102]", 'a "b" {[ \n'), ("2", None, None), ("3", None, None)]
+    assert found == {(p, *r) for p in "ABC" for r in whole} | {("D", *r) for r in [*whole[:2], (None, None, None)]}
