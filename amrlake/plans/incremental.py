@@ -16,13 +16,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from amrlake import schemas
 from amrlake.functions import utc_date
-from amrlake.operators import latest_by
 from amrlake.plans.enrichment import enrich, latest_metadata
 from amrlake.plans.records import is_lab, latest_versions, normalize_records
 from amrlake.plans.upserts import snapshot_days
@@ -45,11 +44,26 @@ def _read(spark: SparkSession, schema: T.StructType, days: dict[str, str]) -> Da
     return spark.read.schema(schema).parquet(*days.values()) if days else spark.createDataFrame([], schema)
 
 
-def enriched_table(spark: SparkSession, table_root: str, before: str | None = None) -> DataFrame:
-    """The enriched laboratory records after all steps, or after those of days before ``before``."""
+def _same_record(rows: DataFrame, others: DataFrame) -> Column:
+    return rows["record_id"].eqNullSafe(others["id"])
+
+
+def enriched_table(
+    spark: SparkSession, table_root: str, before: str | None = None, isolates: DataFrame | None = None
+) -> DataFrame:
+    """The enriched laboratory records after all steps, or after those of days before ``before``.
+
+    With ``isolates``, only the records of these.  The other records are left out first, and the last change
+    of each record is found from its id and day alone, so whole rows are moved only for these isolates.
+    """
     changes = _read(spark, CHANGES, _stored_days(spark, f"{table_root}/enriched", before))
-    latest = latest_by(changes, "record_id", F.col("changed_on"), CHANGES.fieldNames())
-    return latest.where("not removed").select(*schemas.ENRICHED_COLUMNS)
+    day = F.col("changed_on").cast("int")
+    last = changes.groupBy(F.col("record_id").alias("id")).agg(F.max(day).alias("last_change"))
+    rows = changes.where("not removed").withColumn("day", day)
+    if isolates is not None:
+        rows = rows.join(isolates.select("genome_id"), "genome_id", "left_semi")
+    latest = rows.join(last, _same_record(rows, last) & (rows["day"] == last["last_change"]), "left_semi")
+    return latest.select(*schemas.ENRICHED_COLUMNS)
 
 
 def refresh_days(
@@ -62,11 +76,9 @@ def refresh_days(
     dimension = latest_metadata(_read(spark, schemas.GENOME_METADATA, known))
 
     delivered = store(latest_versions(new_raw), "delivered-records")
-    earlier = (
-        enriched_table(spark, table_root, before=last_day)
-        .join(delivered.select(F.col("id").alias("record_id")), "record_id", "left_anti")
-        .join(_read(spark, schemas.GENOME_METADATA, {last_day: known[last_day]}), "genome_id", "left_semi")
-    )
+    isolates = _read(spark, schemas.GENOME_METADATA, {last_day: known[last_day]})
+    earlier = enriched_table(spark, table_root, before=last_day, isolates=isolates)
+    earlier = earlier.join(delivered, _same_record(earlier, delivered), "left_anti")
     columns = schemas.ENRICHED_RECORD_COLUMNS
     changed = normalize_records(delivered, pathogens).select(*columns).unionByName(earlier.select(*columns))
     removed = delivered.where(~is_lab()).select(F.col("id").alias("record_id"), F.lit(True).alias("removed"))

@@ -130,3 +130,25 @@ def test_json_snapshots_of_any_layout_read_back_record_by_record(spark, tmp_path
     found = {(r.snapshot_file[0], r.id, r.pmid, r.genome_name) for r in back.collect()}
     whole = [("1", "[101,102]", 'a "b" {[ \n'), ("2", None, None), ("3", None, None)]
     assert found == {(p, *r) for p in "ABC" for r in whole} | {("D", *r) for r in [*whole[:2], (None, None, None)]}
+
+
+def test_refresh_moves_whole_rows_only_for_the_fetched_isolates(spark):
+    folder = run_folder(spark, "test-enriched")
+    rows = delivered(
+        spark,
+        ("1", DAYS[0], {"genome_id": "573.1"}),
+        ("2", DAYS[0], {"genome_id": "573.2"}),
+        (None, DAYS[0], {"genome_id": "573.1"}),
+        ("1", DAYS[1], {"genome_id": "573.2"}),
+    )
+    known = metadata(spark, [{"genome_id": g, "isolation_country": "Peru", "fetched_at": datetime(2024, 3, 1)} for g in ("573.1",)])
+    result = incremental.refresh_pending(spark, rows, known, pathogens(spark), folder)
+    assert {(r.record_id, r.genome_id, r.isolation_country) for r in result.collect()} == {
+        ("1", "573.2", None),
+        ("2", "573.2", None),
+        (None, "573.1", "Peru"),
+    }
+    of_one = incremental.enriched_table(spark, folder, isolates=known)
+    assert [(r.record_id, r.isolation_country) for r in of_one.collect()] == [(None, "Peru")]
+    # The last change of a record is found by a hash aggregation of ids and days, not by sorting whole rows.
+    assert "SortAggregate" not in of_one._jdf.queryExecution().executedPlan().toString()
