@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from amrlake import schemas
 from amrlake.functions import lenient_double, lenient_long, utc_date
 from amrlake.plans.records import is_lab, label_organisms, normalize_records
-from amrlake.sources.storage import path_exists
+from amrlake.sources.storage import path_exists, store
 
 
 def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -292,13 +292,15 @@ def stream_dedup_records(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("_new") & F.col("first.is_lab")).select(
+        # Each use of the batch updates the state of all its ids again, so it is used once.
+        updated = store(batch.select("id", "first", "deliveries", "_new"), "updated-ids")
+        updated.filter(F.col("_new") & F.col("first.is_lab")).select(
             F.col("id").alias("record_id"),
             F.col("first.snapshot_file").alias("first_snapshot_file"),
             F.col("first.fetched_at").alias("first_fetched_at"),
             F.col("first.value").alias("measurement_value"),
         ).write.mode("overwrite").parquet(f"{out_root}/firsts/batch_id={batch_id}")
-        batch.select(F.col("id").alias("record_id"), "deliveries").write.mode("overwrite").parquet(
+        updated.select(F.col("id").alias("record_id"), "deliveries").write.mode("overwrite").parquet(
             f"{out_root}/deliveries/batch_id={batch_id}"
         )
 
@@ -308,7 +310,8 @@ def stream_dedup_records(
 
 def dedup_result(spark: SparkSession, out_root: str) -> DataFrame:
     firsts = _read_log(spark, f"{out_root}/firsts", FIRST_DELIVERY).drop("batch_id")
-    counts = _latest_per_key(_read_log(spark, f"{out_root}/deliveries", DELIVERIES), ["record_id"], ["deliveries"])
+    log = _read_log(spark, f"{out_root}/deliveries", DELIVERIES)
+    counts = log.groupBy("record_id").agg(F.max("deliveries").alias("deliveries"))  # a count only grows
     return firsts.join(counts, "record_id", "left").select(
         "record_id", "first_snapshot_file", "first_fetched_at", "deliveries", "measurement_value"
     )

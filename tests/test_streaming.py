@@ -9,7 +9,7 @@ import pytest
 from amrlake import schemas
 from amrlake.plans.records import load_records
 from amrlake.session import run_folder
-from amrlake.streaming import jobs
+from amrlake.streaming import enrichment, jobs
 from builders import pathogens, raw
 
 # Made-up deliveries over three fetch days; ids repeat across days and within a day.
@@ -105,3 +105,25 @@ def test_dedup_writes_each_first_delivery_once(spark, run):
     ]
     firsts = spark.read.parquet(f"{folder}/o/firsts")
     assert firsts.count() == firsts.select("record_id").distinct().count()
+
+
+@pytest.mark.parametrize("job", ["dedup"])
+def test_a_micro_batch_updates_the_state_of_each_id_once(spark, run, monkeypatch, job):
+    folder, source = run
+    progress = []
+
+    def run_and_watch(writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        progress.extend(query.recentProgress)
+
+    for day in ("20240108", "20240205", "20240304"):
+        land_day(spark, f"{folder}/landing", ROWS, day)
+    if job == "dedup":
+        monkeypatch.setattr(jobs, "run_available", run_and_watch)
+        jobs.stream_dedup_records(spark, source, f"{folder}/o", f"{folder}/ck", 1)
+    else:
+        monkeypatch.setattr(enrichment, "run_available", run_and_watch)
+        enrichment._log_first_deliveries(spark, source, f"{folder}/o", f"{folder}/ck", 1)
+    # Three ids on the first day, three on the second and two on the third.
+    assert [p.stateOperators[0].numRowsUpdated for p in progress if p.numInputRows] == [3, 3, 2]
