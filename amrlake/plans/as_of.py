@@ -32,7 +32,11 @@ def metadata_periods(metadata: DataFrame) -> DataFrame:
 
 def delivered_records(raw: DataFrame, pathogens: DataFrame) -> DataFrame:
     """Every delivery of a laboratory record, once per snapshot file, with the time it came."""
-    deliveries = lab_only(raw).dropDuplicates(["id", "snapshot_file"])
+    return normalize_deliveries(lab_only(raw).dropDuplicates(["id", "snapshot_file"]), pathogens)
+
+
+def normalize_deliveries(deliveries: DataFrame, pathogens: DataFrame) -> DataFrame:
+    """The laboratory rows among raw rows that hold no delivery twice, with the time each came."""
     # Both travel inside the id, which normalizing passes on as it is.
     delivery = F.struct("id", "snapshot_file", F.col("fetched_at").alias("delivered_at"))
     return normalize_records(deliveries.withColumn("id", delivery), pathogens).select(

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from amrlake import schemas
-from amrlake.plans.as_of import METADATA_FIELDS, RECORD_FIELDS, delivered_records, metadata_periods
+from amrlake.plans.as_of import METADATA_FIELDS, RECORD_FIELDS, metadata_periods, normalize_deliveries
 from amrlake.sources.storage import path_exists, store, subfolders
 from amrlake.streaming.jobs import raw_stream, run_available
 
@@ -40,10 +40,19 @@ ENRICHED = T.StructType(
 COLUMNS = ENRICHED.fieldNames()
 
 
+def _deliveries_by_id(raw: DataFrame) -> DataFrame:
+    """Per id its ``first`` delivery and the time ``until`` which rows came; the rows without an id make one group."""
+    first = F.min(F.struct("fetched_at", "snapshot_file", *_VALUES))
+    return raw.groupBy("id").agg(first.alias("first"), F.max("fetched_at").alias("until"))
+
+
+def _first_rows(by_id: DataFrame) -> DataFrame:
+    return by_id.where("id is not null").select("id", "first.*").select(*schemas.AMR_RAW.fieldNames())
+
+
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """One raw row per id: the earliest, of several at the same time that of the smallest snapshot file."""
-    first = raw.where("id is not null").groupBy("id").agg(F.min(F.struct("fetched_at", "snapshot_file", *_VALUES)).alias("first"))
-    return first.select("id", "first.*").select(*schemas.AMR_RAW.fieldNames())
+    return _first_rows(_deliveries_by_id(raw))
 
 
 def match_metadata(records: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -82,9 +91,9 @@ def _settled(records_until: int, metadata_until: int) -> Column:
     return (delivered < records_until) & (F.col("genome_id").isNull() | has_later_fetch | has_fetch | waited)
 
 
-def _latest_time(rows: DataFrame) -> int:
-    """The latest ``fetched_at`` in microseconds; 0 for no rows."""
-    return rows.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or 0
+def _latest_time(rows: DataFrame, column: str = "fetched_at") -> int:
+    """The latest time in microseconds; 0 for no rows."""
+    return rows.agg(F.unix_micros(F.max(column))).first()[0] or 0
 
 
 def _progress(until: Column) -> list[Column]:
@@ -102,10 +111,12 @@ def _log_first_deliveries(spark: SparkSession, source: str, out: str, checkpoint
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first._seen_at") == F.col("_last_seen")).select("id", "first.*")
-        progress = batch.agg(F.max("_last_delivery").alias("until")).select(*_progress(F.col("until")))
-        rows = new.select(*schemas.AMR_RAW.fieldNames()).unionByName(progress)
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # Each use of the batch updates the state of all its ids again, so one pass writes both kinds of rows.
+        new = F.col("first._seen_at") == F.col("_last_seen")
+        row = F.struct(*[(F.col("id") if c == "id" else F.col(f"first.{c}")).alias(c) for c in schemas.AMR_RAW.fieldNames()])
+        later = ~new | (F.col("_last_delivery") > F.col("first.fetched_at"))
+        rows = F.array_compact(F.array(F.when(new, row), F.when(later, F.struct(*_progress(F.col("_last_delivery"))))))
+        batch.select(F.inline(rows)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     run_available(firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
@@ -151,11 +162,12 @@ def stream_enrich_records(
         fetches = _read(session, f"{out_root}/metadata", FETCHES)
 
         before = _read(session, f"{out_root}/waiting/batch_id={batch_id - 1}", schemas.AMR_RAW)
-        arrived = store(before.unionByName(batch.where("delivery is not null").select("delivery.*")), "arrived-records")
-        records_until = _latest_time(arrived)
-        pending = store(first_deliveries(arrived), "pending-records")
+        arrived = before.unionByName(batch.where("delivery is not null").select("delivery.*"))
+        by_id = store(_deliveries_by_id(arrived), "pending-records")
+        records_until = _latest_time(by_id, "until")
+        pending = _first_rows(by_id)
         settled = _settled(records_until, _latest_time(fetches))
-        matched = match_metadata(delivered_records(pending, pathogens), fetches).withColumn("settled", settled)
+        matched = match_metadata(normalize_deliveries(pending, pathogens), fetches).withColumn("settled", settled)
         matched = store(matched, "matched-records")
 
         passed = matched.where("settled").select(*COLUMNS)
@@ -188,4 +200,4 @@ def waiting_records(spark: SparkSession, pathogens: DataFrame, out_root: str) ->
     """The records that still wait, as they will be passed on if nothing else arrives for them."""
     waiting = _read(spark, f"{out_root}/waiting/batch_id={_last_batch(spark, out_root)}", schemas.AMR_RAW)
     fetches = _read(spark, f"{out_root}/metadata", FETCHES)
-    return match_metadata(delivered_records(first_deliveries(waiting), pathogens), fetches)
+    return match_metadata(normalize_deliveries(first_deliveries(waiting), pathogens), fetches)

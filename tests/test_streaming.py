@@ -107,7 +107,7 @@ def test_dedup_writes_each_first_delivery_once(spark, run):
     assert firsts.count() == firsts.select("record_id").distinct().count()
 
 
-@pytest.mark.parametrize("job", ["dedup"])
+@pytest.mark.parametrize("job", ["dedup", "first deliveries"])
 def test_a_micro_batch_updates_the_state_of_each_id_once(spark, run, monkeypatch, job):
     folder, source = run
     progress = []
